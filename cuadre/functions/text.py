@@ -24,13 +24,25 @@ def whitespace_chars() -> str:
     return "".join(chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace())
 
 
+def ident(name: str) -> str:
+    """A column name quoted as a Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def strip_sql(expr: str) -> str:
+    """SQL text of :func:`strip_ws` applied to the SQL expression ``expr``."""
+    return f"btrim({expr}, {sql_string(whitespace_chars())})"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding Unicode whitespace; NULL stays NULL.
 
     Spark's ``trim`` only removes ASCII spaces, which would leave tabs and
     non-breaking spaces that spreadsheet exports often carry.
     """
-    return F.btrim(_col(c), F.lit(whitespace_chars()))
+    if isinstance(c, str):
+        return F.expr(strip_sql(ident(c)))
+    return F.btrim(c, F.lit(whitespace_chars()))
 
 
 def compact_upper(c: Column | str) -> Column:
@@ -89,8 +101,36 @@ def fold_tables() -> tuple[str, str, dict[str, str]]:
     return "".join(src), "".join(dst), multi
 
 
-def _regex_class(chars) -> str:
-    return "[" + "".join(f"\\x{{{ord(c):X}}}" for c in chars) + "]"
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal spelling every character as UTF-16 escapes."""
+    units = value.encode("utf-16-be")
+    return "'" + "".join(f"\\u{units[i]:02X}{units[i + 1]:02X}" for i in range(0, len(units), 2)) + "'"
+
+
+@functools.cache
+def _expansion_map_sql() -> str:
+    """SQL for the map from multi-character-folding characters to their folds.
+
+    Built as one expression so that it costs one call into the JVM, not one
+    per entry.
+    """
+    _, _, multi = fold_tables()
+    keys = ", ".join(sql_string(k) for k in multi)
+    values = ", ".join(sql_string(v) for v in multi.values())
+    return f"map_from_arrays(array({keys}), array({values}))"
+
+
+def fold_sql(expr: str) -> str:
+    """SQL text of :func:`fold_text` applied to the SQL expression ``expr``."""
+    src, dst, multi = fold_tables()
+    t = f"translate({strip_sql(expr)}, {sql_string(src)}, {sql_string(dst)})"
+    multi_chars = sql_string("".join(multi))
+    expanded = (
+        f"array_join(transform(regexp_extract_all({t}, '(?s).', 0), "
+        f"ch -> coalesce(element_at({_expansion_map_sql()}, ch), ch)), '')"
+    )
+    picked = f"CASE WHEN length(translate({t}, {multi_chars}, '')) < length({t}) THEN {expanded} ELSE {t} END"
+    return f"coalesce(replace(regexp_replace({picked}, '[^\\\\x00-\\\\x7F]', ''), '  ', ' '), '')"
 
 
 def fold_text(c: Column | str) -> Column:
@@ -103,12 +143,23 @@ def fold_text(c: Column | str) -> Column:
 
     Lower-casing, NFKD and the ASCII filter act character by character, so
     they are applied as one generated per-character table: ``translate`` for
-    one-character results, and a map lookup only on the rare texts holding a
-    character that expands to several.
+    one-character results (a hash lookup per character), then a map lookup
+    only on the rare texts holding a character that expands to several. The
+    one-character pass comes first: an expansion such as '№' -> 'No' keeps the
+    case NFKD gives it, since lower-casing precedes decomposition. The whole
+    rule is one SQL expression, so building it costs one call into the JVM.
     """
+    if isinstance(c, str):
+        return F.expr(fold_sql(ident(c)))
+    return _fold_column(c)
+
+
+def _fold_column(c: Column) -> Column:
+    """Column-expression form of :func:`fold_text` for inputs that are not plain columns."""
     src, dst, multi = fold_tables()
-    s = strip_ws(_col(c))
-    expand_map = F.create_map(*[F.lit(x) for kv in multi.items() for x in kv])
+    s = F.translate(F.btrim(c, F.lit(whitespace_chars())), src, dst)
+    expand_map = F.expr(_expansion_map_sql())
+    has_expanding = F.length(F.translate(s, "".join(multi), "")) < F.length(s)
     expanded = F.array_join(
         F.transform(
             F.regexp_extract_all(s, F.lit("(?s)."), 0),
@@ -116,8 +167,7 @@ def fold_text(c: Column | str) -> Column:
         ),
         "",
     )
-    s = F.when(s.rlike(_regex_class(multi.keys())), expanded).otherwise(s)
-    s = F.translate(s, src, dst)
+    s = F.when(has_expanding, expanded).otherwise(s)
     s = F.regexp_replace(s, r"[^\x00-\x7F]", "")
     s = F.replace(s, F.lit("  "), F.lit(" "))
     return F.coalesce(s, F.lit(""))
