@@ -9,7 +9,6 @@ as its earliest copy.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +21,9 @@ BROADCAST_MAX_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting it; above ``max_rows`` return it unchanged.
 
-    The side is persisted so the count and the join read the same rows once.
+    The side is not cached: a cache is matched by plan, so a later read of
+    the same path after new files arrived could be served stale rows.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
