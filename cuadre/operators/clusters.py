@@ -61,7 +61,8 @@ def connected_labels(nodes: DataFrame, scope: list[str], max_rounds: int = 64) -
             *scope, "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
         )
         new = new.checkpoint()
-        changed = new.join(labels, [*scope, "node"]).where(new["label"] != labels["label"]).limit(1).count()
+        old = labels.select(*scope, "node", F.col("label").alias("old_label"))
+        changed = new.join(old, [*scope, "node"]).where(F.col("label") != F.col("old_label")).limit(1).count()
         labels = new
         if changed == 0:
             break
