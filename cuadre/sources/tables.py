@@ -65,24 +65,14 @@ class Tables:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder of the cluster: ``spark.checkpoint.dir``.
+    """The folder that the driver and all executors share.
 
-    Lineage is cut and job outputs land under it. When the session names none
-    (a local test session), a fresh folder under the system temp dir is used
-    and registered as the checkpoint dir.
+    Lineage is cut and job outputs land under ``spark.checkpoint.dir``. A
+    session that names none uses the warehouse folder, which a cluster has to
+    share as well.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir() or conf
-    import tempfile
-
-    local = tempfile.mkdtemp(prefix="cuadre-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def output_dir(spark: SparkSession, job: str, source_dir: str | None = None) -> str:
@@ -94,7 +84,7 @@ def output_dir(spark: SparkSession, job: str, source_dir: str | None = None) ->
     """
     root = spark.conf.get("spark.cuadre.output.dir", None)
     if not root:
-        root = shared_dir(spark).rstrip("/") + "/cuadre-output"
+        root = shared_dir(spark) + "/cuadre-output"
     sub = job
     if source_dir is not None:
         digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
@@ -105,3 +95,14 @@ def output_dir(spark: SparkSession, job: str, source_dir: str | None = None) ->
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder, for one run's scratch or state."""
     return output_dir(spark, f"{job}/run-{uuid.uuid4().hex[:16]}")
+
+
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write a result to the shared folder and read it back.
+
+    What follows starts from the written rows: they are computed once, and a
+    lost executor costs no more than reading them again.
+    """
+    path = fresh_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
