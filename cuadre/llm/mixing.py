@@ -153,7 +153,8 @@ def mix_sources(sized: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFram
     counts = spark.createDataFrame(drawn, "shard int, source_no int, first bigint, count bigint")
     slots = counts.repartition("shard", "source_no").mapInPandas(fill, "shard int, slot bigint, turn int, source_no int, block bigint")
     numbered = sized.join(F.broadcast(sources.select("source", "source_no")), sized.source.eqNullSafe(sources.source)).drop("source")
-    pieces = slots.join(lay_out(numbered, sources), ["source_no", "block"])
+    # Slots come from a small table of counts, so their number is underestimated; they are not to be broadcast.
+    pieces = slots.hint("merge").join(lay_out(numbered, sources), ["source_no", "block"])
     return sources, pieces.select("shard", "slot", "turn", "row_key", "from_word", "n_words")
 
 

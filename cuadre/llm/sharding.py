@@ -34,8 +34,8 @@ def _chance(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)
 
 
-def _move(placed: DataFrame, capacity: float, turn: int) -> DataFrame:
-    """One round: linked documents follow their group as far as the shards have room."""
+def _move(placed: DataFrame, capacity: float, turn: int) -> DataFrame | None:
+    """One round: linked documents follow their group as far as the shards have room. None if all are where they want to be."""
     votes = placed.where("linked").groupBy("link", "shard").agg(F.count("*").alias("n"))
     # Documents without links can leave any shard at the end, so they take no room here.
     held = dict(placed.where("linked").groupBy("shard").agg(F.count("*")).collect())
@@ -47,6 +47,8 @@ def _move(placed: DataFrame, capacity: float, turn: int) -> DataFrame:
     goals = ranked.withColumn("place", F.row_number().over(order)).where("place = 1").select("link", F.col("shard").alias("goal"), "size")
     wishes = placed.join(goals, "link", "left").withColumn("goal", F.when(F.col("linked"), F.coalesce("goal", "shard")).otherwise(F.col("shard")))
     wanted = wishes.where("goal != shard").groupBy("shard", "goal").agg(F.count("*").alias("n")).collect()  # at most one row for each pair of shards
+    if not wanted:
+        return None
     coming, going = [0] * SHARDS, [0] * SHARDS
     for row in wanted:
         coming[row["goal"]] += row["n"]
@@ -110,7 +112,10 @@ def even_shards(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     )
     placed = store(placed, "sharding-round")
     for turn in range(ROUNDS):
-        placed = store(_move(placed, total / SHARDS, turn), "sharding-round")
+        moved = _move(placed, total / SHARDS, turn)
+        if moved is None:
+            break
+        placed = store(moved, "sharding-round")
     return _settle(placed, total).select(
         F.col("id").alias(doc_id), F.col("size_bytes").alias("size"), "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
