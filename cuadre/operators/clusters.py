@@ -11,10 +11,9 @@ enumerated. For a normalized text t (within an optional scope):
 * key ('S', t minus character i, i) marks a substitution at position i; all
   members of such a group are one substitution apart.
 
-Each valid key group is a hyperedge. Components are found by min-label
-propagation between texts and keys (two partial aggregates per round), with
-the labels checkpointed to the shared folder every round, so lineage stays
-short and a lost executor recomputes one round at most.
+All members of a valid key group are linked to its smallest text, and the
+clusters are the connected components of these links. Keys are grouped by a
+128-bit hash, so long texts don't travel once for each of their characters.
 """
 
 from __future__ import annotations
@@ -22,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.operators.components import connected_components
+
 
 def deletion_keys(nodes: DataFrame, scope: list[str]) -> DataFrame:
     """Membership rows (scope..., node, kt, k, pos) of every text's edit keys, valid groups only."""
@@ -38,7 +39,7 @@ def deletion_keys(nodes: DataFrame, scope: list[str]) -> DataFrame:
     as_substitution = dels.select(
         *scope, "node", F.lit("S").alias("kt"), F.col("d").alias("k"), F.col("i").alias("pos"), F.lit(False).alias("is_exact")
     )
-    members = exact.unionByName(as_deletion).unionByName(as_substitution)
+    members = exact.unionByName(as_deletion).unionByName(as_substitution).withColumn("k", F.md5(F.col("k").cast("binary")))
     key = [*scope, "kt", "k", "pos"]
     valid = (
         members.groupBy(*key)
@@ -49,22 +50,12 @@ def deletion_keys(nodes: DataFrame, scope: list[str]) -> DataFrame:
     return members.join(valid, key, "left_semi").select(*key, "node").distinct()
 
 
-def connected_labels(nodes: DataFrame, scope: list[str], max_rounds: int = 64) -> DataFrame:
+def connected_labels(nodes: DataFrame, scope: list[str]) -> DataFrame:
     """(scope..., node, label): label is the smallest node text in the node's component."""
-    members = deletion_keys(nodes, scope).persist()
+    members = deletion_keys(nodes, scope)
     key = [*scope, "kt", "k", "pos"]
-    labels = nodes.select(*scope, "node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
-        key_min = members.join(labels, [*scope, "node"]).groupBy(*key).agg(F.min("label").alias("kl"))
-        node_min = members.join(key_min, key).groupBy(*scope, "node").agg(F.min("kl").alias("nl"))
-        new = labels.join(node_min, [*scope, "node"], "left").select(
-            *scope, "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        new = new.checkpoint()
-        old = labels.select(*scope, "node", F.col("label").alias("old_label"))
-        changed = new.join(old, [*scope, "node"]).where(F.col("label") != F.col("old_label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    members.unpersist()
-    return labels
+    place = F.struct(*scope, "node")  # texts of different scopes never share a key
+    smallest = members.groupBy(*key).agg(F.min("node").alias("first"))
+    links = members.join(smallest, key).select(place.alias("a"), F.struct(*scope, F.col("first").alias("node")).alias("b"))
+    found = connected_components(links, "a", "b").select("node.*", F.col("component.node").alias("label"))
+    return nodes.join(found, [*scope, "node"], "left").select(*scope, "node", F.coalesce("label", "node").alias("label"))

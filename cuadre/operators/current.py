@@ -14,19 +14,6 @@ from pyspark.sql import functions as F
 
 from cuadre.operators.routing import route
 
-# Largest small side that is broadcast; beyond it the join shuffles both sides.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; above ``max_rows`` return it unchanged.
-
-    The side is not cached: a cache is matched by plan, so a later read of
-    the same path after new files arrived could be served stale rows.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def upload_slots(facts: DataFrame) -> DataFrame:
     """Distinct (batch_id, slot, upload_id) of a fact table; routed, NULL slots dropped."""
@@ -70,8 +57,8 @@ def current_rows(
 
     Adds ``kind``, ``track`` and ``slot``. ``columns`` prunes the payload
     before the dedup shuffle. The latest-upload table has one row per
-    (batch, slot), so it is joined by a size-checked broadcast and the fact
-    rows are filtered before they are shuffled.
+    (batch, slot), so adaptive execution broadcasts it while it is small, and
+    the fact rows are then filtered before they are shuffled.
     """
     keep = ["batch_id", "file_name", "upload_id", "row_no"]
     if columns:
@@ -82,6 +69,6 @@ def current_rows(
     routed = route(facts).where(F.col("slot").isNotNull())
     if slots is not None:
         routed = routed.where(F.col("slot").isin(*slots))
-    latest = bounded_broadcast(latest_uploads(facts, slots))
+    latest = latest_uploads(facts, slots)
     chosen = routed.join(latest, ["batch_id", "slot", "upload_id"], "left_semi")
     return one_copy(chosen, order=order)

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.numbers import measure_value
 from cuadre.functions.text import strip_ws
-from cuadre.operators.current import bounded_broadcast
 from cuadre.operators.routing import APPLICANTS, FORMS, INSTRUMENTS, latest_file_per_slot, route
 
 ATTENDANCE_MARKER = "N"
@@ -143,7 +142,7 @@ def attendance_sheet_parse(uploads: DataFrame, sheet_rows: DataFrame) -> DataFra
         )
     )
     rows = sheet_rows.select("file_id", "sheet_no", "row_no", "cells").join(
-        bounded_broadcast(files), ["file_id", "sheet_no"]
+        files, ["file_id", "sheet_no"]
     )
     rows = rows.where(F.col("row_no") > F.col("header_row_no"))
     return rows.select(
@@ -176,7 +175,7 @@ def inventory_sheet_parse(uploads: DataFrame, sheet_rows: DataFrame) -> DataFram
     for m, _ in INVENTORY_HEADERS:
         files = files.where(F.col(f"pos_{m}") > 0)
     rows = sheet_rows.select("file_id", "sheet_no", "row_no", "cells").join(
-        bounded_broadcast(files), ["file_id", "sheet_no"]
+        files, ["file_id", "sheet_no"]
     )
     rows = rows.where(F.col("row_no") > F.col("header_row_no"))
     return rows.select(
@@ -226,7 +225,7 @@ def _template_rows(uploads: DataFrame, sheet_rows: DataFrame, sheet: str) -> Dat
     return (
         sheet_rows.where((F.col("sheet") == sheet) & (F.col("row_no") >= 2))
         .select("file_id", "sheet_no", "row_no", "cells")
-        .join(bounded_broadcast(files), ["file_id", "sheet_no"])
+        .join(files, ["file_id", "sheet_no"])
     )
 
 

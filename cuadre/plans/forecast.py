@@ -84,7 +84,7 @@ def quantity_anomaly_scores_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def _tokens(text_col: str):
-    return F.array_distinct(F.filter(F.split(fold_text(text_col), "[^a-z0-9]+"), lambda w: F.length(w) >= 3))
+    return F.array_distinct(F.filter(F.split(fold_text(text_col), "[^a-z0-9]+"), lambda w: w != ""))
 
 
 def item_type_classifier(inventory_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,18 +104,18 @@ def item_type_classifier(inventory_rows: DataFrame) -> tuple[DataFrame, DataFram
     totals = model.groupBy("kind", "category").agg(F.sum("n").alias("tokens"))
     vocab = model.groupBy("kind").agg(F.countDistinct("token").alias("v"))
     unlabelled = texts.where(F.size("categories") == 0).select("kind", "item_type").distinct()
-    toks = unlabelled.select("kind", "item_type", F.explode(_tokens("item_type")).alias("token"))
+    toks = unlabelled.select("kind", "item_type", F.explode_outer(_tokens("item_type")).alias("token"))
     cand = toks.join(priors.select("kind", "category"), "kind")
     scored = (
         cand.join(model, ["kind", "category", "token"], "left")
         .join(totals, ["kind", "category"]).join(vocab, "kind")
         .groupBy("kind", "item_type", "category")
-        .agg(F.sum(F.log((F.coalesce("n", F.lit(0)) + 1) / (F.col("tokens") + F.col("v")))).alias("ll"))
+        .agg(F.sum(F.when(F.col("token").isNull(), 0.0).otherwise(F.log((F.coalesce("n", F.lit(0)) + 1) / (F.col("tokens") + F.col("v"))))).alias("ll"))
         .join(priors, ["kind", "category"])
         .withColumn("score", F.col("ll") + F.log("docs"))
     )
     best = scored.groupBy("kind", "item_type").agg(
-        F.max_by("category", "score").alias("predicted_category"), F.max("score").alias("log_score")
+        F.max_by("category", F.struct("score", "category")).alias("predicted_category"), F.max("score").alias("log_score")
     )
     return model, best
 

@@ -221,19 +221,19 @@ def acc_form_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame
 def write_ready_report(spark: SparkSession, base_dir: str, spec: VenueReportSpec) -> DataFrame:
     """Write the sheet's report by batch and its error rows; return this run's stored rows.
 
-    Ready batches replace their partitions of the report table (a rerun gives
-    the same table); batches missing a slot get one error row each in the
-    error table and no report rows.
+    Both tables are written whole, so a batch that changes its state loses
+    the rows it had before; batches missing a slot get one error row each in
+    the error table and no report rows.
     """
-    from cuadre.sources.sinks import read_by_batch, write_by_batch
+    from cuadre.sources.sinks import read_by_batch, replace_by_batch
     from cuadre.sources.tables import output_dir
 
     tables = Tables(spark, base_dir)
     rows, errors = ready_report(tables, spec)
     out = output_dir(spark, f"report_{spec.sheet.lower()}", base_dir)
     err_out = output_dir(spark, f"errors_{spec.sheet.lower()}", base_dir)
-    write_by_batch(rows, out)
-    write_by_batch(errors, err_out)
+    replace_by_batch(rows, out)
+    replace_by_batch(errors, err_out)
     ready = inventory_ready_batches(tables, spec.sheet)
     return read_by_batch(spark, out, rows.schema, ready)
 

@@ -17,7 +17,7 @@ from cuadre.operators.routing import REPORT_SLOTS, REPORTS, latest_file_per_slot
 from cuadre.operators.rules import OP1, OP2, VenueReportSpec
 from cuadre.plans.attendance import attendance_report, site_sums
 from cuadre.plans.inventory import venue_counts, venue_plan_rows, venue_reconciliation
-from cuadre.sources.sinks import read_by_batch, write_by_batch
+from cuadre.sources.sinks import read_by_batch, replace_by_batch
 from cuadre.sources.tables import Tables, output_dir
 
 
@@ -117,7 +117,7 @@ def _write(spark: SparkSession, base_dir: str, name: str, df: DataFrame, report:
     """Write a workbook report by batch; return this run's rows read back from storage."""
     t = Tables(spark, base_dir)
     path = output_dir(spark, name, base_dir)
-    write_by_batch(df, path)
+    replace_by_batch(df, path)
     good = _good_batches(t.uploads, input_validation_errors(t.uploads, t.sheet_rows), report)
     return read_by_batch(spark, path, df.schema, good)
 

@@ -11,10 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def replace_by_batch(df: DataFrame, path: str, key: str = "batch_id") -> None:
+    """Write the complete table partitioned by ``key``, in plan order; batches that ``df`` lacks lose their stored rows."""
+    order = [key, "row_no"] if "row_no" in df.columns else [key]
+    df.hint("rebalance", key).sortWithinPartitions(*order).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(key).parquet(path)
+
+
 def write_by_batch(df: DataFrame, path: str, key: str = "batch_id") -> None:
     """Write ``df`` partitioned by ``key``, replacing only the partitions present in ``df``."""
+    order = [key, "row_no"] if "row_no" in df.columns else [key]
     (
-        df.repartition(key)
+        df.hint("rebalance", key)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key)
@@ -32,20 +40,3 @@ def read_by_batch(spark, path: str, schema, batches: DataFrame | None = None, ke
     if batches is not None:
         df = df.join(batches.select(key).distinct(), key, "left_semi")
     return df.select(*[F.col(f.name) for f in schema.fields])
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Write a whole (non-partitioned) table, replacing any earlier version at ``path``."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def write_and_reread(df: DataFrame, path: str, key: str = "batch_id") -> DataFrame:
-    """Write by batch, then return the rows just written, read back from storage.
-
-    Reading back cuts the lineage, so the caller's further work starts from
-    the stored table and survives lost executors without recomputation.
-    """
-    schema = df.schema
-    write_by_batch(df, path, key)
-    written = df.sparkSession.read.schema(schema).parquet(path)
-    return written

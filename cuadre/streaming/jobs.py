@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cuadre.functions.times import hour_start
 from cuadre.functions.numbers import measure_value
 from cuadre.functions.text import strip_ws
 from cuadre.operators.routing import ATTENDANCE_SLOTS, route
@@ -201,7 +202,7 @@ def hourly_receipts_watermark(
         )
         rows = df.where(F.col("reported_at").isNotNull()).join(marks, "received_at")
         kept = rows.where(F.col("wm").isNull() | (F.col("reported_at") >= F.col("wm")))
-        counts = kept.groupBy("batch_id", F.date_trunc("hour", "reported_at").cast("timestamp_ntz").alias("window_start")).agg(
+        counts = kept.groupBy("batch_id", hour_start("reported_at").alias("window_start")).agg(
             F.count(F.lit(1)).alias("n_rows"), F.sum(measure_value("qty")).alias("qty_total")
         )
         counts.withColumn(VERSION, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")

@@ -61,3 +61,9 @@ def test_clusters_match_brute_force(spark):
     df = spark.createDataFrame([(n,) for n in nodes], "node string")
     got = {r.node: r.label for r in connected_labels(df, []).collect()}
     assert got == _brute(nodes)
+
+
+def test_long_chain_is_one_cluster(spark):
+    chain = ["a" * n for n in range(1, 101)]
+    df = spark.createDataFrame([(n,) for n in chain], "node string")
+    assert {r.label for r in connected_labels(df, []).collect()} == {"a"}
