@@ -7,6 +7,8 @@ components, named by their smallest norm.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,22 @@ def site_alias_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return site_alias_clusters(Tables(spark, base_dir))
 
 
+def clusters_by_batch(texts: DataFrame) -> DataFrame:
+    """Clusters of (batch_id, site) texts; spellings of different upload sets never merge."""
+    texts = texts.where(F.col("site").isNotNull()).distinct().withColumn("node", norm_text("site"))
+    labels = connected_labels(texts.select("batch_id", "node").distinct(), ["batch_id"])
+    j = texts.join(labels, ["batch_id", "node"])
+    sizes = j.groupBy("batch_id", "label").agg(F.count(F.lit(1)).alias("n_texts"))
+    return j.join(sizes, ["batch_id", "label"]).select("batch_id", "site", F.col("label").alias("cluster"), "n_texts")
+
+
+def site_alias_clusters_by_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Site spelling variants resolved into clusters within each upload set."""
+    t = Tables(spark, base_dir)
+    tables = (t.attendance_rows, t.inventory_rows, t.site_plan, t.venue_plan)
+    return clusters_by_batch(reduce(DataFrame.union, (x.select("batch_id", "site") for x in tables)))
+
+
 def venue_alias_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Venue spelling variants resolved inside each site cluster."""
     t = Tables(spark, base_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from cuadre.operators.clusters import connected_labels
+from cuadre.plans.clusters import clusters_by_batch
 
 
 def _edit1(a: str, b: str) -> bool:
@@ -67,3 +68,10 @@ def test_long_chain_is_one_cluster(spark):
     chain = ["a" * n for n in range(1, 101)]
     df = spark.createDataFrame([(n,) for n in chain], "node string")
     assert {r.label for r in connected_labels(df, []).collect()} == {"a"}
+
+
+def test_upload_sets_never_merge(spark):
+    rows = [("a", "Lima"), ("a", "LIMA "), ("a", "Limas"), ("b", "Limass"), ("b", "Lima"), ("b", None)]
+    got = {(r.batch_id, r.site): (r.cluster, r.n_texts) for r in clusters_by_batch(spark.createDataFrame(rows, "batch_id string, site string")).collect()}
+    assert len(got) == 5 and {v[1] for k, v in got.items() if k[0] == "a"} == {3}
+    assert {v[1] for k, v in got.items() if k[0] == "b"} == {1} and len({v[0] for v in got.values()}) <= 3
