@@ -25,11 +25,12 @@ def upload_slots(facts: DataFrame) -> DataFrame:
     )
 
 
-def latest_uploads(facts: DataFrame, slots: tuple[str, ...] | None = None) -> DataFrame:
-    """Largest ``upload_id`` per (batch_id, slot): the one upload of a slot that counts."""
-    routed = route(facts.select("batch_id", "file_name", "upload_id")).where(F.col("slot").isNotNull())
-    if slots is not None:
-        routed = routed.where(F.col("slot").isin(*slots))
+def latest_uploads(facts: DataFrame) -> DataFrame:
+    """Largest ``upload_id`` per (batch_id, slot): the one upload of a slot that counts.
+
+    Files that route to no slot stand under a NULL slot, so every batch is seen.
+    """
+    routed = route(facts.select("batch_id", "file_name", "upload_id"))
     return routed.groupBy("batch_id", "slot").agg(F.max("upload_id").alias("upload_id"))
 
 
@@ -52,13 +53,15 @@ def current_rows(
     slots: tuple[str, ...] | None = None,
     columns: tuple[str, ...] | None = None,
     order: str | None = "received_at",
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Routed fact rows of the latest upload per slot, one copy per spreadsheet row.
 
     Adds ``kind``, ``track`` and ``slot``. ``columns`` prunes the payload
     before the dedup shuffle. The latest-upload table has one row per
     (batch, slot), so adaptive execution broadcasts it while it is small, and
-    the fact rows are then filtered before they are shuffled.
+    the fact rows are then filtered before they are shuffled. A caller that has
+    that table already passes it as ``latest`` and saves a scan.
     """
     keep = ["batch_id", "file_name", "upload_id", "row_no"]
     if columns:
@@ -69,6 +72,6 @@ def current_rows(
     routed = route(facts).where(F.col("slot").isNotNull())
     if slots is not None:
         routed = routed.where(F.col("slot").isin(*slots))
-    latest = latest_uploads(facts, slots)
+    latest = latest_uploads(facts) if latest is None else latest
     chosen = routed.join(latest, ["batch_id", "slot", "upload_id"], "left_semi")
     return one_copy(chosen, order=order)

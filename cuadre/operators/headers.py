@@ -17,7 +17,7 @@ produces one small row per file; the data rows are then parsed by a join of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.numbers import measure_value
@@ -87,20 +87,24 @@ def inventory_header_rows(uploads: DataFrame, sheet_rows: DataFrame) -> DataFram
     return header_rows(uploads, sheet_rows, (INSTRUMENTS, FORMS), is_header)
 
 
-def site_key_column(headers: DataFrame) -> DataFrame:
-    """1-based position and text of the leftmost header cell naming the site."""
+def site_key_position(header: str) -> Column:
+    """1-based position of the leftmost header cell naming the site; NULL without one."""
     flags = F.transform(
-        "header",
+        header,
         lambda c: F.coalesce(
             F.exists(F.array(*[F.lit(k) for k in SITE_KEYWORDS]), lambda k: F.lower(c).contains(k)),
             F.lit(False),
         ),
     )
     pos = F.array_position(flags, True)
+    return F.when(pos > 0, pos.cast("int"))
+
+
+def site_key_column(headers: DataFrame) -> DataFrame:
+    """1-based position and text of the leftmost header cell naming the site."""
+    pos = site_key_position("header")
     return headers.where(F.col("header").isNotNull()).select(
-        "file_id",
-        F.when(pos > 0, pos.cast("int")).alias("key_col_no"),
-        F.when(pos > 0, F.get(F.col("header"), (pos - 1).cast("int"))).alias("key_header"),
+        "file_id", pos.alias("key_col_no"), F.get(F.col("header"), pos - 1).alias("key_header")
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cuadre.operators import headers as H
 from cuadre.operators.rules import FORM_NAMES, OP1, OP2
 from cuadre.plans.attendance import MEASURES
-from cuadre.plans.workbooks import input_validation_errors, workbook_attendance_report, workbook_venue_report
+from cuadre.plans.workbooks import input_validation_errors, valid_attendance_report, valid_venue_report
 from cuadre.sources.tables import Tables
 
 # 1-based template columns of the computed ASISTENCIA cells: ASC F-I, NOM J-M,
@@ -72,32 +72,41 @@ def report_layer(df: DataFrame, sheet: str, columns, layer: int, has_key: F.Colu
     ).select("batch_id", "sheet", "row_no", "c.col_no", "c.value", F.lit(layer).alias("layer"))
 
 
-def combined_report_cells(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Cells of the combined workbook of every batch whose three reports have no input errors."""
-    errors = input_validation_errors(uploads, sheet_rows).select("batch_id").distinct()
-    good = uploads.select("batch_id").distinct().join(errors, "batch_id", "left_anti")
-    template = H.template_files(uploads, sheet_rows, "ASISTENCIA").join(good, "batch_id", "left_semi")
+def lay_over_template(uploads: DataFrame, sheet_rows: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+    """Cells of the combined workbook of every batch in ``uploads``, from its template and finished reports."""
+    template = H.template_files(uploads, sheet_rows, "ASISTENCIA")
     base = (
         sheet_rows.join(template.select("batch_id", "file_id"), "file_id")
         .select("batch_id", "sheet", "row_no", F.posexplode("cells").alias("pos", "value"))
         .where(F.col("value").isNotNull())
         .select("batch_id", "sheet", "row_no", (F.col("pos") + 1).alias("col_no"), "value", F.lit(0).alias("layer"))
     )
-    att = report_layer(workbook_attendance_report(uploads, sheet_rows), "ASISTENCIA", ATTENDANCE_COLUMNS, 1,
-                       F.col("control_check").isNotNull())
-    op1 = report_layer(workbook_venue_report(uploads, sheet_rows, OP1), "OP1", OP1_COLUMNS + _form_columns(40), 2,
-                       F.col("booklets").isNotNull())
-    op2 = report_layer(workbook_venue_report(uploads, sheet_rows, OP2), "OP2", OP2_COLUMNS + _form_columns(30), 3,
-                       F.col("booklets").isNotNull())
-    layers = base.unionByName(att.join(good, "batch_id", "left_semi")).unionByName(
-        op1.join(good, "batch_id", "left_semi")).unionByName(op2.join(good, "batch_id", "left_semi"))
+    layers = (
+        report_layer(reports["ASISTENCIA"], "ASISTENCIA", ATTENDANCE_COLUMNS, 1, F.col("control_check").isNotNull())
+        .unionByName(report_layer(reports["OP1"], "OP1", OP1_COLUMNS + _form_columns(40), 2, F.col("booklets").isNotNull()))
+        .unionByName(report_layer(reports["OP2"], "OP2", OP2_COLUMNS + _form_columns(30), 3, F.col("booklets").isNotNull()))
+        .join(uploads.select("batch_id").distinct(), "batch_id", "left_semi")
+    )
     return (
-        layers.where(F.col("value").isNotNull())
+        base.unionByName(layers)
+        .where(F.col("value").isNotNull())
         .groupBy("batch_id", "sheet", "row_no", "col_no")
         .agg(F.max_by("value", "layer").alias("value"), F.max("layer").alias("layer"))
     )
 
 
+def combined_report_cells(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Cells of the combined workbook of every batch whose three reports have no input errors."""
+    errors = input_validation_errors(uploads, sheet_rows).select("batch_id").distinct()
+    good = uploads.join(errors, "batch_id", "left_anti")
+    reports = {
+        "ASISTENCIA": valid_attendance_report(good, sheet_rows),
+        "OP1": valid_venue_report(good, sheet_rows, OP1),
+        "OP2": valid_venue_report(good, sheet_rows, OP2),
+    }
+    return lay_over_template(good, sheet_rows, reports)
+
+
 def combined_report_cells_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per workbook batch, the three report sheets laid over the template cell by cell."""
     t = Tables(spark, base_dir)

@@ -18,20 +18,23 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.checks import equality_check, guarded_ratio, plain_ratio, shortfall
 from cuadre.functions.numbers import expected_value, measure_value
-from cuadre.operators.current import current_rows
+from cuadre.operators.current import current_rows, latest_uploads
 from cuadre.operators.routing import REPORT_SLOTS, readiness
 from cuadre.operators.rules import CHECKED_FORMS, OP1, OP2, VenueReportSpec, key_expr, pattern_pivot, type_text
-from cuadre.sources.tables import Tables
+from cuadre.sources.tables import Tables, store
 
 INSTRUMENT_COLUMNS = ("booklets", "answer_sheets", "booklets_nom", "answer_sheets_nom")
 
 
-def inventory_facts(inventory_rows: DataFrame, slots: tuple[str, ...] | None = None) -> DataFrame:
+def inventory_facts(
+    inventory_rows: DataFrame, slots: tuple[str, ...] | None = None, uploads: DataFrame | None = None
+) -> DataFrame:
     """Current inventory rows with numeric ``qty``; text columns as typed."""
     cur = current_rows(
         inventory_rows,
         slots=slots,
         columns=("site", "venue", "item_type", "qty", "reported_at"),
+        latest=uploads,
     )
     return cur.withColumn("qty", measure_value("qty"))
 
@@ -106,9 +109,9 @@ def venue_reconciliation(plan: DataFrame, counts: DataFrame, spec: VenueReportSp
     return j.select(*cols)
 
 
-def venue_report(tables: Tables, spec: VenueReportSpec) -> DataFrame:
+def venue_report(tables: Tables, spec: VenueReportSpec, uploads: DataFrame | None = None) -> DataFrame:
     """All plan rows of the spec's sheet, reconciled (no readiness filter)."""
-    facts = inventory_facts(tables.inventory_rows, spec.slots)
+    facts = inventory_facts(tables.inventory_rows, spec.slots, uploads)
     return venue_reconciliation(venue_plan_rows(tables.venue_plan, spec), venue_counts(facts, spec), spec)
 
 
@@ -138,49 +141,41 @@ def table_readiness(tables: Tables) -> DataFrame:
     return readiness(present, batches)
 
 
-def inventory_ready_batches(tables: Tables, report: str) -> DataFrame:
-    """Batches whose inventory_rows hold files of every slot the report needs."""
-    from cuadre.operators.routing import route
+def current_uploads(tables: Tables) -> DataFrame:
+    """The upload that counts of every (batch, slot) in the inventory rows, stored: a few rows per batch.
+
+    Latest uploads, readiness and error rows all come from it, so the rows
+    themselves are read once more only, for the counts.
+    """
+    return store(latest_uploads(tables.inventory_rows), "inventory-uploads")
 
+
+def ready_batches(uploads: DataFrame, report: str) -> DataFrame:
+    """Batches that have an upload for every slot the report needs."""
     need = REPORT_SLOTS[report]
-    present = (
-        route(tables.inventory_rows.select("batch_id", "file_name"))
-        .where(F.col("slot").isin(*need))
-        .groupBy("batch_id")
-        .agg(F.countDistinct("slot").alias("n"))
-    )
+    present = uploads.where(F.col("slot").isin(*need)).groupBy("batch_id").agg(F.count("*").alias("n"))
     return present.where(F.col("n") == len(need)).select("batch_id")
 
 
-def ready_report(tables: Tables, spec: VenueReportSpec) -> tuple[DataFrame, DataFrame]:
+def ready_report(tables: Tables, spec: VenueReportSpec, uploads: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The full report for ready batches, and one error row per batch that is not ready.
 
     Errors cover batches found in the plan or the facts of this sheet.
+    ``uploads`` is the table of :func:`current_uploads`, for callers that have it.
     """
-    report = venue_report(tables, spec)
-    ready = inventory_ready_batches(tables, spec.sheet)
-    rows = report.join(ready, "batch_id", "left_semi")
-    rows = rows.select(*report.columns)
-    seen = (
-        tables.venue_plan.where(F.col("sheet") == spec.sheet).select("batch_id")
-        .unionByName(tables.inventory_rows.select("batch_id"))
-        .distinct()
-    )
-    errors = error_rows(seen.join(ready, "batch_id", "left_anti"), spec.sheet, tables)
-    return rows, errors
+    uploads = current_uploads(tables) if uploads is None else uploads
+    report = venue_report(tables, spec, uploads)
+    ready = ready_batches(uploads, spec.sheet)
+    rows = report.join(ready, "batch_id", "left_semi").select(*report.columns)
+    planned = tables.venue_plan.where(F.col("sheet") == spec.sheet).select("batch_id")
+    seen = planned.unionByName(uploads.select("batch_id")).distinct()
+    return rows, error_rows(seen.join(ready, "batch_id", "left_anti"), spec.sheet, uploads)
 
 
-def error_rows(not_ready: DataFrame, report: str, tables: Tables) -> DataFrame:
+def error_rows(not_ready: DataFrame, report: str, uploads: DataFrame) -> DataFrame:
     """Error table rows (batch_id, report, code, slot, file_id, detail) for unready batches."""
-    from cuadre.operators.routing import route
-
     need = REPORT_SLOTS[report]
-    have = (
-        route(tables.inventory_rows.select("batch_id", "file_name"))
-        .where(F.col("slot").isin(*need))
-        .groupBy("batch_id")
-        .agg(F.collect_set("slot").alias("have"))
-    )
+    have = uploads.where(F.col("slot").isin(*need)).groupBy("batch_id").agg(F.collect_set("slot").alias("have"))
     missing = F.array_sort(F.array_except(F.array(*[F.lit(s) for s in need]), F.coalesce("have", F.array().cast("array<string>"))))
     return not_ready.join(have, "batch_id", "left").select(
         "batch_id",
@@ -219,7 +214,7 @@ def acc_form_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def write_ready_report(spark: SparkSession, base_dir: str, spec: VenueReportSpec) -> DataFrame:
-    """Write the sheet's report by batch and its error rows; return this run's stored rows.
+    """Write the sheet's report by batch and its error rows; return the stored rows.
 
     Both tables are written whole, so a batch that changes its state loses
     the rows it had before; batches missing a slot get one error row each in
@@ -234,8 +229,7 @@ def write_ready_report(spark: SparkSession, base_dir: str, spec: VenueReportSpec
     err_out = output_dir(spark, f"errors_{spec.sheet.lower()}", base_dir)
     replace_by_batch(rows, out)
     replace_by_batch(errors, err_out)
-    ready = inventory_ready_batches(tables, spec.sheet)
-    return read_by_batch(spark, out, rows.schema, ready)
+    return read_by_batch(spark, out, rows.schema)
 
 
 def inventory_report_asc_nom_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,27 +1,32 @@
 """The entry point: reconcile every upload set found, and its restartable form.
 
 One run discovers upload sets in both delivery forms, routes their files,
-validates workbook inputs, writes the ASISTENCIA, OP1 and OP2 tables
-partitioned by ``batch_id`` (replacing the rows of the batches it writes),
-writes the error table, and records completion per (batch, report) with a
-fingerprint of the batch's inputs. The restartable form skips reports already
-complete for unchanged inputs and recomputes the rest.
+validates workbook inputs and writes the error table. Then it writes the
+ASISTENCIA, OP1 and OP2 tables by ``batch_id``, and the combined report of
+workbook sets that have all three. After each report it records the batches
+that are complete, with a fingerprint of their inputs. The restartable form
+reads only batches without such a record, so a stop costs one report at most.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cuadre.operators.routing import REPORTS, route
 from cuadre.operators.rules import OP1, OP2
 from cuadre.plans.attendance import attendance_report_tables
+from cuadre.plans.combine import lay_over_template
 from cuadre.plans.inventory import table_readiness, venue_report
-from cuadre.plans.workbooks import input_validation_errors, workbook_attendance_report, workbook_venue_report
-from cuadre.sources.sinks import write_by_batch
-from cuadre.sources.tables import Tables, output_dir
+from cuadre.plans.workbooks import input_validation_errors, valid_attendance_report, valid_venue_report
+from cuadre.sources.sinks import replace_by_batch
+from cuadre.sources.tables import FrameTables, Tables, output_dir, path_exists, store
 
 STATUS_COLUMNS = ("batch_id", "report", "source", "status", "n_rows")
+COMBINED = "COMBINED"
 
 
 def batch_sources(t: Tables) -> DataFrame:
@@ -66,90 +71,100 @@ def statuses(t: Tables) -> DataFrame:
     return s.select("batch_id", "report", "source", status.alias("status"))
 
 
-def reports(t: Tables) -> dict[str, DataFrame]:
-    """Report rows of both delivery forms, before the status filter."""
-    return {
-        "ASISTENCIA": attendance_report_tables(t).unionByName(workbook_attendance_report(t.uploads, t.sheet_rows)),
-        "OP1": venue_report(t, OP1).unionByName(workbook_venue_report(t.uploads, t.sheet_rows, OP1)),
-        "OP2": venue_report(t, OP2).unionByName(workbook_venue_report(t.uploads, t.sheet_rows, OP2)),
-    }
-
+def inputs_of(t: Tables, batches: DataFrame) -> Tables:
+    """The tables cut down to some batches, before anything is joined or summed."""
+    names = ("uploads", "attendance_rows", "inventory_rows", "site_plan", "venue_plan")
+    frames = {name: t.read(name).join(batches, "batch_id", "left_semi") for name in names}
+    frames["sheet_rows"] = t.sheet_rows.join(frames["uploads"].select("file_id"), "file_id", "left_semi")
+    return FrameTables(t.spark, frames)
 
-def reconcile(spark: SparkSession, base_dir: str, only: DataFrame | None = None) -> DataFrame:
-    """Write the reports of every (batch, report) to be written; return per-pair n_rows written.
 
-    ``only`` restricts the work to given (batch_id, report) pairs.
-    """
-    t = Tables(spark, base_dir)
-    st = statuses(t)
-    todo = st.where(F.col("status") == "written")
-    if only is not None:
-        todo = todo.join(only, ["batch_id", "report"], "left_semi")
-    counts = []
-    for name, df in reports(t).items():
-        batches = todo.where(F.col("report") == name).select("batch_id")
-        rows = df.join(batches, "batch_id", "left_semi")
-        path = output_dir(spark, f"run_{name.lower()}", base_dir)
-        write_by_batch(rows, path)
-        written = spark.read.schema(rows.schema).parquet(path).join(batches, "batch_id", "left_semi")
-        counts.append(written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("report", F.lit(name)))
-    errors = input_validation_errors(t.uploads, t.sheet_rows)
-    errors.write.mode("overwrite").parquet(output_dir(spark, "run_errors", base_dir))
-    n = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    return n
-
-
-def reconciliation_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reconcile every upload set: write the reports and errors, return a status per set and report."""
-    t = Tables(spark, base_dir)
-    n = reconcile(spark, base_dir)
-    result = statuses(t).join(n, ["batch_id", "report"], "left").select(
-        "batch_id", "report", "source", "status",
-        F.when(F.col("status") == "written", F.coalesce("n_rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("n_rows"),
-    )
-    log = output_dir(spark, "run_completion", base_dir)
-    stamped = result.join(fingerprints(t), "batch_id", "left")
-    stamped.write.mode("overwrite").parquet(log)
-    return spark.read.parquet(log).select(*STATUS_COLUMNS)
+def report_rows(t: Tables, report: str) -> DataFrame:
+    """A report's rows of both delivery forms, for batches that are known to be ready and valid."""
+    if report == "ASISTENCIA":
+        return attendance_report_tables(t).unionByName(valid_attendance_report(t.uploads, t.sheet_rows))
+    spec = {"OP1": OP1, "OP2": OP2}[report]
+    return venue_report(t, spec).unionByName(valid_venue_report(t.uploads, t.sheet_rows, spec))
 
 
-def resumable_reconciliation_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Restartable run: skip (batch, report) pairs completed for unchanged inputs, redo the rest.
+class Ledger:
+    """Stored reports of a job and the record of which run wrote each batch's rows.
 
-    Completion records are appended only after a pair's rows are written, so
-    a stop at any point leaves no record for unfinished pairs; their partial
-    output is replaced when they are recomputed (partitions are overwritten).
+    Rows lie in one folder per report and run. They count once the run has
+    recorded them, and until a later record for the same batch and report, so
+    partial output of a stopped run and rows of earlier inputs are never read.
     """
-    t = Tables(spark, base_dir)
-    log = output_dir(spark, "resumable_completion", base_dir)
-    fp = fingerprints(t)
-    try:
-        done = spark.read.parquet(log)
-        done = done.join(fp, ["batch_id", "fingerprint"], "left_semi")
-        done = done.groupBy("batch_id", "report").agg(F.max_by(F.struct(*STATUS_COLUMNS), "written_at").alias("r")).select("r.*")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        done = None
-    st = statuses(t)
-    pending = st if done is None else st.join(done.select("batch_id", "report"), ["batch_id", "report"], "left_anti")
-    n = reconcile(spark, base_dir, only=pending.select("batch_id", "report"))
-    fresh = pending.join(n, ["batch_id", "report"], "left").select(
-        "batch_id", "report", "source", "status",
-        F.when(F.col("status") == "written", F.coalesce("n_rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("n_rows"),
-    )
-    fresh.join(fp, "batch_id", "left").withColumn("written_at", F.current_timestamp()).write.mode("append").parquet(log)
-    final = spark.read.parquet(log).join(fp, ["batch_id", "fingerprint"], "left_semi")
-    return final.groupBy("batch_id", "report").agg(F.max_by(F.struct(*STATUS_COLUMNS), "written_at").alias("r")).select(
-        *[F.col(f"r.{c}").alias(c) for c in STATUS_COLUMNS]
-    )
+
+    def __init__(self, t: Tables, job: str):
+        self.t, self.spark = t, t.spark
+        self.root = output_dir(self.spark, job, t.base_dir)
+
+    def records(self) -> DataFrame:
+        """The newest record of every (batch_id, report)."""
+        path = f"{self.root}/completion"
+        schema = "batch_id string, report string, source string, status string, n_rows bigint, fingerprint string, run_id string, written_at timestamp"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        newest = F.max_by(F.struct("source", "status", "n_rows", "fingerprint", "run_id"), F.struct("written_at", "run_id"))
+        return self.spark.read.schema(schema).parquet(path).groupBy("batch_id", "report").agg(newest.alias("r")).select("batch_id", "report", "r.*")
+
+    def rows(self, report: str) -> DataFrame:
+        """The rows of a report that count."""
+        schema = self.result(self.t, report).schema
+        current = self.records().where((F.col("report") == report) & (F.col("status") == "written")).select("batch_id", "run_id")
+        path = f"{self.root}/{report.lower()}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(StructType([*schema.fields, StructField("run_id", StringType())])).parquet(path)
+        return stored.join(current, ["batch_id", "run_id"], "left_semi").select(*schema.names)
+
+    def result(self, t: Tables, report: str) -> DataFrame:
+        """What is to be stored for a report; the combined one builds on the stored rows of the others."""
+        if report == COMBINED:
+            return lay_over_template(t.uploads, t.sheet_rows, {r: self.rows(r) for r in REPORTS})
+        return report_rows(t, report)
+
+    def complete(self, report: str, pending: DataFrame, run_id: str) -> None:
+        """Write a report's rows for the pending batches, then record these as complete."""
+        batches = pending.where(F.col("status") == "written").select("batch_id")
+        rows = self.result(inputs_of(self.t, batches), report)
+        path = f"{self.root}/{report.lower()}/run_id={run_id}"
+        replace_by_batch(rows, path)
+        counts = self.spark.read.schema(rows.schema).parquet(path).groupBy("batch_id").agg(F.count("*").alias("n_rows"))
+        pending.join(counts, "batch_id", "left").select(
+            *STATUS_COLUMNS[:-1], F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "fingerprint",
+            F.lit(run_id).alias("run_id"), F.current_timestamp().alias("written_at"),
+        ).write.mode("append").parquet(f"{self.root}/completion")
+
+
+def work_list(t: Tables) -> DataFrame:
+    """Status of every (batch, report), and of the combined report of workbook batches that have all three."""
+    each = statuses(t)
+    whole = each.where((F.col("source") == "workbook") & (F.col("status") == "written")).groupBy("batch_id", "source", "status").agg(F.count("*").alias("n"))
+    combined = whole.where(F.col("n") == len(REPORTS)).withColumn("report", F.lit(COMBINED)).select(*each.columns)
+    return each.unionByName(combined).join(fingerprints(t), "batch_id", "left")
+
+
+def reconcile(ledger: Ledger, again: bool) -> DataFrame:
+    """Bring every report up to date, one after the other; ``again`` also redoes those complete."""
+    t, run_id = ledger.t, f"r{uuid.uuid4().hex}"
+    work = store(work_list(t), "run-work")
+    input_validation_errors(t.uploads, t.sheet_rows).write.mode("overwrite").parquet(f"{ledger.root}/errors")
+    for report in (*REPORTS, COMBINED):
+        pending = work.where(F.col("report") == report)
+        if not again:
+            pending = pending.join(ledger.records(), ["batch_id", "report", "fingerprint"], "left_anti")
+        if not pending.isEmpty():
+            ledger.complete(report, pending, run_id)
+    asked = work.where(F.col("report") != COMBINED).select("batch_id", "report")
+    return ledger.records().join(asked, ["batch_id", "report"], "left_semi").select(*STATUS_COLUMNS)
 
 
 def reconciliation_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Entry point over every upload set found in a delivery folder."""
-    return reconciliation_run(spark, base_dir)
+    """Reconcile every upload set found: write reports and errors, return a status per set and report."""
+    return reconcile(Ledger(Tables(spark, base_dir), "run"), again=True)
 
 
 def resumable_reconciliation_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Restartable entry point; reruns skip completed work."""
-    return resumable_reconciliation_run(spark, base_dir)
+    """Restartable entry point: skips what is complete for unchanged inputs and does the rest."""
+    return reconcile(Ledger(Tables(spark, base_dir), "resumable_run"), again=False)

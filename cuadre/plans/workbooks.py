@@ -39,15 +39,15 @@ def input_validation_errors(uploads: DataFrame, sheet_rows: DataFrame) -> DataFr
     with_file = needed.join(chosen, ["batch_id", "slot"], "left")
 
     readable = sheet_rows.select("file_id").distinct().withColumn("readable", F.lit(True))
-    att_h = H.attendance_header_rows(uploads, sheet_rows).select("file_id", F.col("header").alias("a_header"))
-    keys = H.site_key_column(H.attendance_header_rows(uploads, sheet_rows)).select("file_id", "key_col_no")
+    att_h = H.attendance_header_rows(uploads, sheet_rows).select(
+        "file_id", F.col("header").alias("a_header"), H.site_key_position("header").alias("key_col_no")
+    )
     inv_h = H.inventory_header_rows(uploads, sheet_rows).select("file_id", F.col("header").alias("i_header"))
     required = F.array(*[F.lit(h) for _, h in H.INVENTORY_HEADERS])
 
     j = (
         with_file.join(readable, "file_id", "left")
         .join(att_h, "file_id", "left")
-        .join(keys, "file_id", "left")
         .join(inv_h, "file_id", "left")
     )
     is_att = F.col("slot").isin("asc", "nom", "acc")
@@ -93,33 +93,39 @@ def _good_batches(uploads: DataFrame, errors: DataFrame, report: str) -> DataFra
     return uploads.select("batch_id").distinct().join(bad, "batch_id", "left_anti")
 
 
-def workbook_attendance_report(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """The ASISTENCIA report of workbook batches without ASISTENCIA input errors."""
+def valid_attendance_report(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """The ASISTENCIA report of workbook batches that are known to have no input errors."""
     facts = H.attendance_sheet_parse(uploads, sheet_rows).withColumn("slot", F.lower("track"))
     plan = H.template_site_plan_scan(uploads, sheet_rows)
-    report = attendance_report(plan, site_sums(facts))
-    good = _good_batches(uploads, input_validation_errors(uploads, sheet_rows), "ASISTENCIA")
-    return report.join(good, "batch_id", "left_semi")
+    return attendance_report(plan, site_sums(facts))
 
 
-def workbook_venue_report(uploads: DataFrame, sheet_rows: DataFrame, spec: VenueReportSpec) -> DataFrame:
-    """The OP1 or OP2 report of workbook batches without input errors for that sheet."""
+def valid_venue_report(uploads: DataFrame, sheet_rows: DataFrame, spec: VenueReportSpec) -> DataFrame:
+    """The OP1 or OP2 report of workbook batches that are known to have no input errors."""
     parsed = H.inventory_sheet_parse(uploads, sheet_rows)
     suffix = F.when(F.col("kind") == "instruments", F.lit("_inst")).otherwise(F.lit("_fa"))
     facts = parsed.withColumn("slot", F.concat(F.lower("track"), suffix))
     plan = venue_plan_rows(H.template_venue_plan_scan(uploads, sheet_rows), spec)
-    report = venue_reconciliation(plan, venue_counts(facts, spec), spec)
+    return venue_reconciliation(plan, venue_counts(facts, spec), spec)
+
+
+def workbook_attendance_report(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """The ASISTENCIA report of workbook batches without ASISTENCIA input errors."""
+    good = _good_batches(uploads, input_validation_errors(uploads, sheet_rows), "ASISTENCIA")
+    return valid_attendance_report(uploads, sheet_rows).join(good, "batch_id", "left_semi")
+
+
+def workbook_venue_report(uploads: DataFrame, sheet_rows: DataFrame, spec: VenueReportSpec) -> DataFrame:
+    """The OP1 or OP2 report of workbook batches without input errors for that sheet."""
     good = _good_batches(uploads, input_validation_errors(uploads, sheet_rows), spec.sheet)
-    return report.join(good, "batch_id", "left_semi")
+    return valid_venue_report(uploads, sheet_rows, spec).join(good, "batch_id", "left_semi")
 
 
-def _write(spark: SparkSession, base_dir: str, name: str, df: DataFrame, report: str) -> DataFrame:
-    """Write a workbook report by batch; return this run's rows read back from storage."""
-    t = Tables(spark, base_dir)
+def _write(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Write a workbook report by batch, replacing the whole table; return the stored rows."""
     path = output_dir(spark, name, base_dir)
     replace_by_batch(df, path)
-    good = _good_batches(t.uploads, input_validation_errors(t.uploads, t.sheet_rows), report)
-    return read_by_batch(spark, path, df.schema, good)
+    return read_by_batch(spark, path, df.schema)
 
 
 def input_validation_errors_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,21 +140,19 @@ def input_validation_errors_job(spark: SparkSession, base_dir: str) -> DataFrame
 def workbook_attendance_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """ASISTENCIA report of workbook batches, written by batch."""
     t = Tables(spark, base_dir)
-    return _write(
-        spark, base_dir, "workbook_report_asistencia", workbook_attendance_report(t.uploads, t.sheet_rows), "ASISTENCIA"
-    )
+    return _write(spark, base_dir, "workbook_report_asistencia", workbook_attendance_report(t.uploads, t.sheet_rows))
 
 
 def workbook_inventory_report_asc_nom_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """OP1 report of workbook batches, written by batch."""
     t = Tables(spark, base_dir)
-    return _write(spark, base_dir, "workbook_report_op1", workbook_venue_report(t.uploads, t.sheet_rows, OP1), "OP1")
+    return _write(spark, base_dir, "workbook_report_op1", workbook_venue_report(t.uploads, t.sheet_rows, OP1))
 
 
 def workbook_inventory_report_acc_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """OP2 report of workbook batches, written by batch."""
     t = Tables(spark, base_dir)
-    return _write(spark, base_dir, "workbook_report_op2", workbook_venue_report(t.uploads, t.sheet_rows, OP2), "OP2")
+    return _write(spark, base_dir, "workbook_report_op2", workbook_venue_report(t.uploads, t.sheet_rows, OP2))
 
 
 def attendance_header_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:

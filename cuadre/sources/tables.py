@@ -64,6 +64,23 @@ class Tables:
         return self.read("venue_plan")
 
 
+class FrameTables(Tables):
+    """Tables backed by given DataFrames instead of a folder."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        super().__init__(spark, "")
+        self.frames = frames
+
+    def read(self, name: str) -> DataFrame:
+        return self.frames[name]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the driver and all executors share.
 
