@@ -1,8 +1,7 @@
 """Writers for report tables, error tables and other job outputs.
 
-Report tables are Parquet partitioned by ``batch_id`` and written with
-dynamic partition overwrite, so a rerun replaces exactly the rows of the
-batches it writes and leaves other batches as stored.
+Report tables are Parquet partitioned by ``batch_id`` and written whole, so
+what is stored is always the result of one run.
 """
 
 from __future__ import annotations
@@ -17,26 +16,6 @@ def replace_by_batch(df: DataFrame, path: str, key: str = "batch_id") -> None:
     df.hint("rebalance", key).sortWithinPartitions(*order).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(key).parquet(path)
 
 
-def write_by_batch(df: DataFrame, path: str, key: str = "batch_id") -> None:
-    """Write ``df`` partitioned by ``key``, replacing only the partitions present in ``df``."""
-    order = [key, "row_no"] if "row_no" in df.columns else [key]
-    (
-        df.hint("rebalance", key)
-        .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .parquet(path)
-    )
-
-
-def read_by_batch(spark, path: str, schema, batches: DataFrame | None = None, key: str = "batch_id") -> DataFrame:
-    """Read a table written by :func:`write_by_batch` back with its original column order.
-
-    ``batches`` restricts the result to the batches of one run (a semi join on
-    the partition column, which prunes partitions).
-    """
-    df = spark.read.schema(schema).parquet(path)
-    if batches is not None:
-        df = df.join(batches.select(key).distinct(), key, "left_semi")
-    return df.select(*[F.col(f.name) for f in schema.fields])
+def read_by_batch(spark, path: str, schema) -> DataFrame:
+    """Read a table written by :func:`replace_by_batch` back with its original column order."""
+    return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over fact rows arriving as files in a landing folder.
 
-Each job reads Parquet files from ``landing`` as a stream (oldest file first),
+Each job reads the Parquet files that are new in ``landing`` as a stream,
 keeps its progress in ``checkpoint`` and writes every micro-batch's changes
 into ``out`` under a folder named by the batch id, overwritten if the batch
 is replayed. A restart after a stop therefore resumes from the last committed
@@ -28,9 +28,9 @@ from cuadre.plans.attendance import MEASURES, TRACKS, attendance_report
 VERSION = "_version"
 
 
-def read_landing(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of a landing folder, ``files_per_batch`` per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def read_landing(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
+    """Stream the Parquet files of a landing folder; what has arrived since the last run is one micro-batch."""
+    return spark.readStream.schema(schema).parquet(landing)
 
 
 def _versioned_sink(out: str):
@@ -59,19 +59,52 @@ def latest_versions(spark: SparkSession, out: str, keys: list[str]) -> DataFrame
     return stored.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", VERSION, "batch")
 
 
+# --- rows that arrive more than once -----------------------------------------------
+
+def run_first_arrivals(
+    spark: SparkSession, landing: str, schema: StructType, checkpoint: str, out: str, columns: list[str], summarize=None
+) -> None:
+    """Store each (upload_id, row_no) once under ``out/rows``, as its earliest-received copy.
+
+    Within a micro-batch the earliest copy per key is chosen; keys that earlier
+    micro-batches stored are removed by an anti join on the key columns.
+    ``summarize`` turns the new rows of a micro-batch into sums, kept under
+    ``out/sums``. Every write is per micro-batch and replaced if it is replayed.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        w = Window.partitionBy("upload_id", "row_no").orderBy("received_at")
+        first = df.select(*columns).withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+        if batch_id > 0:
+            stored = spark.read.option("basePath", f"{out}/rows").parquet(f"{out}/rows/batch=*")
+            first = first.join(stored.where(F.col("batch") < batch_id).select("upload_id", "row_no"), ["upload_id", "row_no"], "left_anti")
+        path = f"{out}/rows/batch={batch_id}"
+        first.write.mode("overwrite").parquet(path)
+        if summarize is not None:
+            summarize(spark.read.schema(first.schema).parquet(path)).write.mode("overwrite").parquet(f"{out}/sums/batch={batch_id}")
+
+    read_landing(spark, landing, schema).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(
+        availableNow=True
+    ).start().awaitTermination()
+
+
+def streaming_dedup_rows(spark: SparkSession, landing: str, schema: StructType, checkpoint: str, out: str) -> DataFrame:
+    """Pass each (upload_id, row_no) on once, the first time it arrives."""
+    run_first_arrivals(spark, landing, schema, checkpoint, out, schema.names)
+    return spark.read.option("basePath", f"{out}/rows").parquet(f"{out}/rows/batch=*").select(*schema.names)
+
+
 # --- per-venue inventory totals -------------------------------------------------
 
-def inventory_totals_stream(rows: DataFrame) -> DataFrame:
-    """Streaming totals per (batch, slot, upload, stripped site, stripped venue).
+def inventory_sums(rows: DataFrame) -> DataFrame:
+    """Sums per (batch, slot, upload, stripped site, stripped venue).
 
-    Each spreadsheet row counts once (streaming dedup on its key); rows with
-    empty keys are kept under NULL keys so the slot's latest upload is known
-    even when it holds no usable key.
+    Rows with empty keys are kept under NULL keys so the slot's latest upload
+    is known even when it holds no usable key.
     """
-    routed = route(rows).where(F.col("slot").isNotNull()).dropDuplicates(["upload_id", "row_no"])
     s, v = strip_ws("site"), strip_ws("venue")
     usable = s.isNotNull() & (s != "") & v.isNotNull() & (v != "")
-    return routed.groupBy(
+    return route(rows).where(F.col("slot").isNotNull()).groupBy(
         "batch_id", "slot", "upload_id",
         F.when(usable, s).alias("site"), F.when(usable, v).alias("venue"),
     ).agg(F.sum(measure_value("qty")).alias("qty_total"), F.count(F.lit(1)).alias("n_rows"))
@@ -84,11 +117,12 @@ def current_only(df: DataFrame) -> DataFrame:
 
 
 def streaming_inventory_totals(spark: SparkSession, landing: str, schema: StructType, checkpoint: str, out: str) -> DataFrame:
-    """Run the totals stream to the end of the landing folder and return the current totals."""
-    run_until_caught_up(inventory_totals_stream(read_landing(spark, landing, schema)), checkpoint, out)
-    totals = latest_versions(spark, out, ["batch_id", "slot", "upload_id", "site", "venue"])
-    return current_only(totals).where(F.col("site").isNotNull()).select(
-        "batch_id", "slot", "site", "venue", "qty_total", "n_rows"
+    """Add what has arrived in the landing folder to the totals and return the current ones."""
+    columns = ["batch_id", "file_name", "upload_id", "row_no", "site", "venue", "qty", "received_at"]
+    run_first_arrivals(spark, landing, schema, checkpoint, out, columns, inventory_sums)
+    sums = current_only(spark.read.option("basePath", f"{out}/sums").parquet(f"{out}/sums/batch=*"))
+    return sums.where(F.col("site").isNotNull()).groupBy("batch_id", "slot", "site", "venue").agg(
+        F.sum("qty_total").alias("qty_total"), F.sum("n_rows").alias("n_rows")
     )
 
 
@@ -114,36 +148,6 @@ def streaming_attendance_report(
     return attendance_report(plan, per_site)
 
 
-# --- row dedup ----------------------------------------------------------------
-
-def streaming_dedup_rows(spark: SparkSession, landing: str, schema: StructType, checkpoint: str, out: str) -> DataFrame:
-    """Pass each (upload_id, row_no) on once, as its earliest-received copy.
-
-    Within a micro-batch the earliest copy per key is chosen; keys already
-    emitted by earlier micro-batches are removed by an anti join on the
-    stored output's key columns. Writes are per micro-batch and idempotent.
-    """
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy("upload_id", "row_no").orderBy(F.col("received_at").asc())
-        first = df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-        try:
-            seen = spark.read.parquet(f"{out}/batch=*").where(F.col(VERSION) < batch_id).select("upload_id", "row_no")
-            first = first.join(seen, ["upload_id", "row_no"], "left_anti")
-        except Exception as exc:  # no earlier output yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        first.withColumn(VERSION, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    q = (
-        read_landing(spark, landing, schema).writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(write).trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    stored = spark.read.option("basePath", out).parquet(f"{out}/batch=*")
-    return stored.select(*[f.name for f in schema.fields])
-
-
 # --- upload slot tracker ------------------------------------------------------------
 
 def slot_tracker_stream(uploads: DataFrame) -> DataFrame:
