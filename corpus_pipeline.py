@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from cuadre.llm import bpe, line_dedup, mixing, near_dedup, quality_classifier
 from cuadre.sources.tables import store
 
+#: Documents are copies of each other from this similarity of their word shingles on.
+COPY_PERCENT = 80
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -30,7 +33,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    copies = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
+    copies = near_dedup.near_duplicates(docs, percent=COPY_PERCENT).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

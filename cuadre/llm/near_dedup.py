@@ -12,8 +12,8 @@ Copies are one document throughout: equal sets are grouped before banding. A
 cluster too large for one task is cut into blocks, and each pair of blocks is a
 task; it returns no more links than are needed to connect what it has found.
 
-With 48 bands, a pair at the threshold of 0.85 is missed with a probability of
-about 2e-7.
+With 48 bands, a pair at a threshold of 0.85 is missed with a probability of
+about 2e-7, and one at 0.8, the lowest threshold, with about 1.5e-4.
 
 Defined results: null and empty texts, and texts of white space alone, have no
 shingles and resemble nothing; texts under five words have one shingle, the
