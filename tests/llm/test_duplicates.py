@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus import frame, split_words, texts
+from corpus import frame, split_words, texts, words
 
 from cuadre.llm.line_dedup import repeated_lines, without_repeated_lines
 from cuadre.llm.near_dedup import near_duplicates
@@ -15,8 +15,8 @@ def shingles(text, lower):
     return frozenset(tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))) if found else frozenset()
 
 
-def alike(a, b):
-    return bool(a and b) and 100 * len(a & b) >= 85 * len(a | b)
+def alike(a, b, percent):
+    return bool(a and b) and 100 * len(a & b) >= percent * len(a | b)
 
 
 def test_groups_equal_those_of_all_pairs(spark):
@@ -25,7 +25,7 @@ def test_groups_equal_those_of_all_pairs(spark):
     group = list(range(len(values)))
     for i in range(len(values)):
         for j in range(i):
-            if alike(sets[i], sets[j]) and group[i] != group[j]:
+            if alike(sets[i], sets[j], 85) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(frame(spark, values)).collect()}
@@ -39,7 +39,7 @@ def test_removed_lines_equal_those_of_all_pairs(spark):
         for no, line in enumerate((text or "").split("\n")):
             if len(split_words(line)) >= 5:
                 own = shingles(line, False)
-                if any(line == other or alike(own, other_set) for other, other_set in seen):
+                if any(line == other or alike(own, other_set, 80) for other, other_set in seen):
                     expected.setdefault(i, []).append(no)
                 seen.append((line, own))
     docs = frame(spark, values)
@@ -52,6 +52,15 @@ def test_removed_lines_equal_those_of_all_pairs(spark):
         assert row.text == kept
 
 
+def test_lines_match_from_four_fifths_on(spark):
+    base = words(60, 7)
+    near, far = list(base), list(base)
+    near[30] = "edited"  # 51 of 61 shingles in common: 0.84
+    far[20] = far[40] = "changed"  # 46 of 66: 0.70
+    docs = frame(spark, [" ".join(base), " ".join(near), " ".join(far)])
+    assert {r.doc_id: r.removed for r in repeated_lines(docs).collect()} == {1: [0]}
+
+
 def test_empty_tables(spark):
     nothing = frame(spark, ["x"]).where("false")
     assert near_duplicates(nothing).count() == 0
