@@ -178,10 +178,24 @@ def taken_words(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     )
 
 
+def unbroken(pieces: list[dict]) -> Iterator[tuple[int, int]]:
+    """First word and end of every run of pieces that follow one another without a gap; pieces are in order."""
+    low = high = None
+    for piece in pieces:
+        if piece["from_word"] != high:
+            if high is not None:
+                yield low, high
+            low = piece["from_word"]
+        high = piece["from_word"] + piece["n_words"]
+    if high is not None:
+        yield low, high
+
+
 def mixed_documents(docs: DataFrame, source: str = "source", text: str = "text") -> DataFrame:
-    """The mix as documents: one row for each turn of a document, with the words taken in that turn.
+    """The mix as documents: one row for each unbroken run of words that a turn takes from a document.
 
-    All columns are kept; the text holds the taken blocks in order, with the white space after each word.
+    Words that do not stand together in a document never meet in a row. All columns are kept; the text has the white
+    space after each word.
     """
     columns = docs.columns
     names = [f"c{i}" for i in range(len(columns))]  # can't clash with the columns added here
@@ -199,17 +213,16 @@ def mixed_documents(docs: DataFrame, source: str = "source", text: str = "text")
             for start, end in text_blocks(texts):
                 words = Words(texts[start:end])
                 begins = np.append(words.start, 0)
-                out = []
+                out, row_of = [], []
                 for i, chosen in enumerate(parts[start:end]):
                     first, count = int(words.first[i]), int(words.count[i])
                     text_end = int(words.text_start[i]) + len(texts[start + i].encode("utf-8"))
-                    data = b""
-                    for piece in chosen:
-                        low, high = piece["from_word"], piece["from_word"] + piece["n_words"]
+                    for low, high in unbroken(chosen):
                         stop = text_end if high == count else int(begins[first + high])
-                        data += words.data[int(begins[first + low]) if low else int(words.text_start[i]) : stop].tobytes()
-                    out.append(data.decode("utf-8"))
-                arrays = [c.slice(start, end - start) for c in batch.columns[:-1]]
+                        begin = int(begins[first + low]) if low else int(words.text_start[i])
+                        out.append(words.data[begin:stop].tobytes().decode("utf-8"))
+                        row_of.append(start + i)
+                arrays = [c.take(pa.array(row_of, pa.int64())) for c in batch.columns[:-1]]
                 arrays[place] = pa.array(out, arrays[place].type)
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
 
