@@ -27,6 +27,13 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert even_shards(frame(spark, ["x"]).where("false")).count() == 0
 
 
+def test_group_larger_than_a_shard_fills_as_few_as_can_hold_it(spark):
+    values = ["the same text"] * 800 + [f"pair {n // 2}" for n in range(200)] + [f"single {n}" for n in range(1400)]
+    rows = even_shards(frame(spark, values)).collect()
+    assert set(Counter(r.shard for r in rows).values()) == {300}
+    assert sorted(Counter(r.shard for r in rows if r.doc_id < 800).values()) == [200, 300, 300]
+
+
 def test_targets_share_everything_out():
     assert target_sizes([10, 10, 80], [5, 2, 1]) == [30.0, 30.0, 40.0]
     assert target_sizes([], []) == [] and target_sizes([0, 0], [5, 2]) == [0.0, 0.0]
