@@ -15,7 +15,8 @@ times its source, and the excess goes to the others by weight.
 Defined results: null, empty and white-space texts have size 0 and are never
 taken; a null source is a source like others; documents of any length are cut
 like others; rows that share an id are separate documents; an empty table gives
-an empty result. Reruns over the same rows give the same mix.
+an empty result. Documents are laid out by id and content, so reruns over the same
+rows give the same mix, in whatever order the rows are read.
 """
 
 from __future__ import annotations
@@ -106,8 +107,8 @@ def draw_shards(slots: list[int], seed: int) -> Iterator[tuple[int, int, int, in
 def lay_out(sized: DataFrame, sources: DataFrame) -> DataFrame:
     """Cut documents into pieces: (row_key, source_no, block, from_word, n_words)."""
     stretches = max(1, sized.count() // STRETCH_DOCS)
-    placed = sized.where("size > 0").withColumn("stretch", F.pmod(F.xxhash64("row_key"), F.lit(stretches)))
-    own = Window.partitionBy("source_no", "stretch").orderBy("row_key")
+    placed = sized.where("size > 0").withColumn("stretch", F.pmod(F.xxhash64("place"), F.lit(stretches)))
+    own = Window.partitionBy("source_no", "stretch").orderBy("place", "row_key")  # rows of one place are equal
     before = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("source_no", "stretch").agg(F.sum("size").alias("words"))
     starts = starts.select("source_no", "stretch", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start"))
@@ -126,7 +127,7 @@ def lay_out(sized: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def mix_sources(sized: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """Mix rows of (row_key, source, size): the plan by source, and the pieces taken.
+    """Mix rows of (row_key, place, source, size), laid out by place: the plan by source, and the pieces taken.
 
     A piece is (shard, slot, turn, row_key, from_word, n_words); turn counts how
     often its block was taken before.
@@ -158,17 +159,19 @@ def mix_sources(sized: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFram
     return sources, pieces.select("shard", "slot", "turn", "row_key", "from_word", "n_words")
 
 
-def with_size(docs: DataFrame, source: str, text: str) -> DataFrame:
-    """Documents with a key for each row and their number of words."""
-    return docs.withColumn("row_key", F.monotonically_increasing_id()).withColumn(
-        "size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
-    )
+def with_size(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Documents with a key for each row, a place that follows from their content alone, and their number of words."""
+    others = F.to_json(F.struct(*[c for c in docs.columns if c != text]))
+    place = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("content"), F.xxhash64(others).alias("others"))
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+    return docs.withColumns({"row_key": F.monotonically_increasing_id(), "place": place, "size": size})
 
 
 def taken_words(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """(id, size, source_size, target, taken) for every row."""
-    sized = store(with_size(docs, source, text).select("row_key", F.col(doc_id).alias("id"), F.col(source).alias("source"), "size"), "mixing-sizes")
-    sources, pieces = mix_sources(sized.select("row_key", "source", "size"))
+    own = docs.select(F.col(doc_id).alias("id"), F.col(source).alias("source"), F.col(text).alias("text"))
+    sized = store(with_size(own, "id", "text").drop("text"), "mixing-sizes")
+    sources, pieces = mix_sources(sized.select("row_key", "place", "source", "size"))
     taken = pieces.groupBy("row_key").agg(F.sum("n_words").alias("taken"))
     known = F.broadcast(sources.select(F.col("source").alias("name"), "source_size", "target"))
     return (
@@ -191,7 +194,7 @@ def unbroken(pieces: list[dict]) -> Iterator[tuple[int, int]]:
         yield low, high
 
 
-def mixed_documents(docs: DataFrame, source: str = "source", text: str = "text") -> DataFrame:
+def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """The mix as documents: one row for each unbroken run of words that a turn takes from a document.
 
     Words that do not stand together in a document never meet in a row. All columns are kept; the text has the white
@@ -200,9 +203,9 @@ def mixed_documents(docs: DataFrame, source: str = "source", text: str = "text")
     columns = docs.columns
     names = [f"c{i}" for i in range(len(columns))]  # can't clash with the columns added here
     own = docs.toDF(*names)
-    text_at, source_at = f"c{columns.index(text)}", f"c{columns.index(source)}"
-    kept = store(with_size(own, source_at, text_at), "mixing-documents")
-    _, pieces = mix_sources(kept.select("row_key", F.col(source_at).alias("source"), "size"))
+    id_at, source_at, text_at = (f"c{columns.index(c)}" for c in (doc_id, source, text))
+    kept = store(with_size(own, id_at, text_at), "mixing-documents")
+    _, pieces = mix_sources(kept.select("row_key", "place", F.col(source_at).alias("source"), "size"))
     turns = pieces.groupBy("row_key", "turn").agg(F.sort_array(F.collect_list(F.struct("from_word", "n_words"))).alias("parts"))
     joined = kept.join(turns, "row_key").select(*names, "parts")
     place = columns.index(text)
