@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.llm import bpe, line_dedup, mixing, near_dedup, quality_classifier
+from cuadre.llm.row_keys import with_row_key
 from cuadre.sources.tables import store
 
 #: Documents are copies of each other from this similarity of their word shingles on.
@@ -33,8 +34,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    copies = near_dedup.near_duplicates(docs, percent=COPY_PERCENT).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    copies = near_dedup.near_duplicates(keyed, "row_key", percent=COPY_PERCENT).where("not kept").select("row_key")
+    return keyed.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
