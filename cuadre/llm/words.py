@@ -33,6 +33,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(33))
 
 
+def word_hashes(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Hash of the word that begins at each position in `start`; only white space stands between the words."""
+    body = data[start[0] :]
+    lengths = np.diff(np.append(start, len(data)))
+    place = np.arange(len(body)) - np.repeat(start - start[0], lengths)
+    powers = np.cumprod(np.full(int(lengths.max()), _STEP, dtype=U64))
+    return mix(np.add.reduceat(_BYTE_VALUE[body] * powers[place], start - start[0]))
+
+
 class Words:
     """The words of a list of texts; null texts have none.
 
@@ -56,11 +65,7 @@ class Words:
         if not len(self.start):
             self.hashes = np.empty(0, dtype=U64)
             return
-        body = self.data[self.start[0] :]
-        lengths = np.diff(np.append(self.start, len(self.data)))
-        place = np.arange(len(body)) - np.repeat(self.start - self.start[0], lengths)
-        powers = np.cumprod(np.full(int(lengths.max()), _STEP, dtype=U64))
-        self.hashes = mix(np.add.reduceat(_BYTE_VALUE[body] * powers[place], self.start - self.start[0]))
+        self.hashes = word_hashes(self.data, self.start)
 
     def sequences(self, n: int) -> np.ndarray:
         """Hash of the n words from each word on; those that run past the end of their text mean nothing."""
