@@ -23,6 +23,7 @@ any length are read whole; an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable
 
 import pandas as pd
@@ -36,8 +37,9 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 WIDTH = 8
 #: Levels inside a superblock, which has up to 8^4 leaves.
 DEPTH = 4
-#: About as many neighbouring ids are numbered together.
-STRETCH_ROWS = 100_000
+#: About as many neighbouring ids are numbered together, more if there were too many stretches otherwise.
+STRETCH_ROWS = 10_000
+MOST_STRETCHES = 2_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 PATHS = "tree string, superblock bigint, left array<string>, right array<string>, subroot string, root string"
@@ -102,12 +104,19 @@ def numbered(rows: DataFrame, order: list[Column], stretch: Column) -> DataFrame
 
 def stretch_of_id(leaves: DataFrame) -> Column:
     """Number of the stretch of ids that a leaf falls into; the quantiles of the ids part them."""
-    shares = max(1, leaves.count() // STRETCH_ROWS)
-    cuts = leaves.approxQuantile("doc_id", [i / shares for i in range(1, shares)], 1 / (4 * shares)) if shares > 1 else []
+    shares = min(MOST_STRETCHES, max(1, leaves.count() // STRETCH_ROWS))
+    cuts = sorted(set(leaves.approxQuantile("doc_id", [i / shares for i in range(1, shares)], 1 / (4 * shares)))) if shares > 1 else []
     if not cuts:
         return F.lit(0)
-    passed = F.filter(F.array(*[F.lit(c) for c in sorted(set(cuts))]), lambda cut: F.col("doc_id") >= cut)
-    return F.when(F.col("doc_id").isNull(), 0).otherwise(F.size(passed))
+
+    def passed(bounds: Column) -> Column:
+        return F.size(F.filter(bounds, lambda cut: F.col("doc_id") >= cut))
+
+    # Cuts are compared in two steps: first one of each section, then those of a single section.
+    size = math.isqrt(len(cuts))
+    sections = [F.array(*map(F.lit, cuts[i : i + size])) for i in range(0, len(cuts), size)]
+    section = passed(F.array(*map(F.lit, cuts[::size]))) - 1
+    return F.when(F.col("doc_id").isNull() | (section < 0), 0).otherwise(section * size + passed(F.get(F.array(*sections), section)))
 
 
 class Exchange:

@@ -70,11 +70,14 @@ def test_proofs_equal_a_tree_built_level_by_level(spark, depth):
     assert sorted(map(tuple, proofs(docs, lower_cased, depth).collect())) == sorted(plain_proofs(docs.collect()))
 
 
-def test_untouched_documents_pass_whatever_their_number(spark):
-    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit("en").alias("lang"), F.lit(1).cast("bigint").alias("n_chars"), F.col("id").cast("string").alias("text"))
+def test_untouched_documents_pass_whatever_their_number(spark, monkeypatch):
+    monkeypatch.setattr("cuadre.llm.manifest.STRETCH_ROWS", 400)
+    docs = spark.range(9000).repartition(7).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit("en").alias("lang"), F.lit(1).cast("bigint").alias("n_chars"), F.col("id").cast("string").alias("text"))
     rows = proofs(docs).collect()
     assert len(rows) == 9000 and all(r.verified for r in rows)
     assert {(r.doc_id, r.subroot) for r in rows} == {(i, rows[0].root) for i in range(9000)}
+    leaves = [r.leaf for r in sorted(rows, key=lambda r: r.doc_id)]
+    assert upward(leaves)[-1] == [rows[0].root]
 
 
 def test_empty_table_and_rows_that_share_an_id(spark):
