@@ -25,6 +25,7 @@ result.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,6 +50,8 @@ FILTER_BITS = 1 << 26
 #: Bytes of text, and hashes, that a task works on at once.
 BLOCK_BYTES = 4_000_000
 HELD_HASHES = 4_000_000
+#: Distinct phrases that a task holds before it passes their counts on.
+HELD_PHRASES = 1_000_000
 
 SPACE, BREAK = 32, 10
 #: Lower-cases A-Z; a tab is a space, and whatever ends a piece is a line break.
@@ -118,14 +121,13 @@ def chunk_dictionary(docs: DataFrame) -> DataFrame:
 class Counted:
     """The words of dictionary rows, with how often each occurs, and hashes of the phrases that begin at them."""
 
-    def __init__(self, rows: pa.Table):
-        chunks = rows.column("chunk").combine_chunks()
-        chunks = chunks.chunk(0) if isinstance(chunks, pa.ChunkedArray) else chunks
-        text = b"\n" + b"".join(map(str.encode, chunks.to_pylist()))
-        self.words = words = Pieces(np.frombuffer(text, dtype=np.uint8))
+    def __init__(self, batches: list[pa.RecordBatch]):
+        chunks, langs, n = (pa.concat_arrays([b.column(name) for b in batches]) for name in ("chunk", "lang", "n"))
+        offsets = np.frombuffer(chunks.buffers()[1], dtype=np.int32)[chunks.offset : chunks.offset + len(chunks) + 1]
+        text = np.frombuffer(chunks.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
+        self.words = words = Pieces(np.append(np.uint8(BREAK), text))
         row = words.piece - 1
-        langs = rows.column("lang").combine_chunks().dictionary_encode()
-        langs = langs.combine_chunks() if isinstance(langs, pa.ChunkedArray) else langs
+        langs = langs.dictionary_encode()
         self.langs, self.lang = langs.dictionary, langs.indices.to_numpy(zero_copy_only=False)[row]
         seeds = name_hashes(self.langs.to_pylist())
         places = np.arange(len(row))
@@ -133,7 +135,7 @@ class Counted:
         inner = np.append(inner, len(row))
         own_end = inner[np.searchsorted(inner, words.piece_first, side="right")]
         own = places < own_end
-        self.weight = np.where(own, rows.column("n").to_numpy()[row], 0)
+        self.weight = np.where(own, n.to_numpy()[row], 0)
         self.room = words.piece_end - places
         self.phrases = [mix(words.hashes + seeds[self.lang])]
 
@@ -166,17 +168,17 @@ def summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return ordered[first], np.add.reduceat(weights[order], first), order[first]
 
 
-def row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Counted]:
     """Dictionary rows in blocks of about BLOCK_BYTES."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
         if size >= BLOCK_BYTES:
-            yield pa.Table.from_batches(held)
+            yield Counted(held)
             held, size = [], 0
     if size:
-        yield pa.Table.from_batches(held)
+        yield Counted(held)
 
 
 def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,8 +190,7 @@ def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys.clear(), weights.clear()
         return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
 
-    for rows in row_blocks(batches):
-        counted = Counted(rows)
+    for counted in row_blocks(batches):
         for size in (1, 2):
             at = counted.starts(size)
             key, n, _ = summed(counted.hashes(size)[at], counted.weight[at])
@@ -201,6 +202,38 @@ def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out()
 
 
+class Tally:
+    """What a task has counted so far: every phrase once, with its text."""
+
+    def __init__(self):
+        self.keys = np.empty(0, dtype=U64)
+        self.n = np.empty(0, dtype=np.int64)
+        self.texts: list[tuple[np.ndarray, pa.RecordBatch]] = []
+        self.words = Counter()
+
+    def add(self, counted: Counted, size: int, at: np.ndarray) -> None:
+        """Count the phrases of `size` words that begin at some words."""
+        keys, n, one = summed(counted.hashes(size)[at], counted.weight[at])
+        new = ~np.isin(keys, self.keys, assume_unique=True)
+        if new.any():
+            first = at[one[new]]
+            columns = [counted.langs.take(pa.array(counted.lang[first])), counted.words.passages(first, first + size), pa.array(np.full(len(first), size, dtype=np.int32))]
+            self.texts.append((keys[new], pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size"])))
+        self.keys, self.n, _ = summed(np.append(self.keys, keys), np.append(self.n, n))
+
+    def add_totals(self, counted: Counted) -> None:
+        for lang, n in zip(counted.langs.to_pylist(), np.bincount(counted.lang, counted.weight, len(counted.langs)).tolist()):
+            self.words[lang] += int(n)
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """(lang, phrase, size, n); the number of all words has no phrase and size 0."""
+        for keys, texts in self.texts:
+            yield texts.append_column("n", pa.array(self.n[np.searchsorted(self.keys, keys)]))
+        langs, n = list(self.words), list(self.words.values())
+        columns = [pa.array(langs, pa.string()), pa.nulls(len(langs), pa.string()), pa.array([0] * len(langs), pa.int32()), pa.array(n, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n"])
+
+
 def bit_table(keys: DataFrame) -> np.ndarray:
     """A table of FILTER_BITS bits in which those that the keys name are set."""
     place = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
@@ -225,26 +258,22 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     table = spark.sparkContext.broadcast(bit_table(hashed))
 
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_blocks(batches):
-            counted = Counted(rows)
-            words, weight = counted.words, counted.weight
-            langs, n, _ = summed(counted.lang, weight)
-            parts = [(langs, pa.nulls(len(langs), pa.string()), 0, n)]
-            joined = np.ones(len(weight), dtype=bool)  # whether all pairs of the phrase are frequent
-            pair = is_set(table.value, counted.hashes(2)) if len(weight) else joined
+        tally = Tally()
+        for counted in row_blocks(batches):
+            tally.add_totals(counted)
+            pair = is_set(table.value, counted.hashes(2))
+            joined = np.ones(len(pair), dtype=bool)  # whether all pairs of the phrase are frequent
             for size in range(1, LONGEST + 1):
                 if size == 1:
-                    at = np.flatnonzero(counted.starts(1) & is_set(table.value, counted.hashes(1)))
+                    often = is_set(table.value, counted.hashes(1))
                 else:
                     joined[: len(joined) - size + 2] &= pair[size - 2 :]
-                    at = np.flatnonzero(counted.starts(size) & joined)
-                if len(at):
-                    _, n, one = summed(counted.hashes(size)[at], weight[at])
-                    first = at[one]
-                    parts.append((counted.lang[first], words.passages(first, first + size), size, n))
-            for lang, phrase, size, n in parts:
-                columns = [counted.langs.take(pa.array(lang)), phrase, pa.array(np.full(len(n), size, dtype=np.int32)), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n"])
+                    often = joined
+                tally.add(counted, size, np.flatnonzero(counted.starts(size) & often))
+            if len(tally.keys) >= HELD_PHRASES:
+                yield from tally.rows()
+                tally = Tally()
+        yield from tally.rows()
 
     counts = dictionary.mapInArrow(count_phrases, "lang string, phrase string, size int, n bigint")
     total = counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
