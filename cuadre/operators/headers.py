@@ -53,8 +53,8 @@ def first_sheets(sheet_rows: DataFrame) -> DataFrame:
 
 
 def routed_files(uploads: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Uploaded files routed to one of ``kinds``."""
-    return route(uploads).where(F.col("kind").isin(*kinds))
+    """Uploaded files routed to a slot of one of ``kinds``; a name can give a kind but no track, and so no slot."""
+    return route(uploads).where(F.col("kind").isin(*kinds) & F.col("slot").isNotNull())
 
 
 def header_rows(uploads: DataFrame, sheet_rows: DataFrame, kinds: tuple[str, ...], is_header) -> DataFrame:

@@ -94,11 +94,8 @@ def attendance_report(plan: DataFrame, sums: DataFrame) -> DataFrame:
         expected_value("control").alias("control"),
         F.coalesce(strip_ws("site"), F.lit("")).alias("plan_key"),
     )
-    j = p.join(
-        sums,
-        (p["batch_id"] == sums["batch_id"]) & (p["plan_key"] == sums["site_key"]),
-        "left",
-    ).drop(sums["batch_id"])
+    # Both sides can stem from one table, so they are joined by name; references would be ambiguous.
+    j = p.join(sums.withColumnRenamed("site_key", "plan_key"), ["batch_id", "plan_key"], "left")
     has_key = F.col("plan_key") != ""
 
     def v(name):

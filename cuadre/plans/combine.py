@@ -72,24 +72,34 @@ def report_layer(df: DataFrame, sheet: str, columns, layer: int, has_key: F.Colu
     ).select("batch_id", "sheet", "row_no", "c.col_no", "c.value", F.lit(layer).alias("layer"))
 
 
-def lay_over_template(uploads: DataFrame, sheet_rows: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
-    """Cells of the combined workbook of every batch in ``uploads``, from its template and finished reports."""
-    template = H.template_files(uploads, sheet_rows, "ASISTENCIA")
-    base = (
-        sheet_rows.join(template.select("batch_id", "file_id"), "file_id")
+#: The computed columns of each report sheet with their places, and the column that is NULL on rows without a key.
+#: A later report lies over an earlier one.
+REPORT_SHEETS = {
+    "ASISTENCIA": (ATTENDANCE_COLUMNS, "control_check"),
+    "OP1": (OP1_COLUMNS + _form_columns(40), "booklets"),
+    "OP2": (OP2_COLUMNS + _form_columns(30), "booklets"),
+}
+
+
+def lay_over_template(uploads: DataFrame, sheet_rows: DataFrame, reports: dict[str, DataFrame], template: str = "ASISTENCIA") -> DataFrame:
+    """Cells of the workbook of every batch in ``uploads``: its template with finished reports laid over it.
+
+    The template is the batch's file that has a sheet named ``template``.
+    """
+    files = H.template_files(uploads, sheet_rows, template)
+    cells = (
+        sheet_rows.join(files.select("batch_id", "file_id"), "file_id")
         .select("batch_id", "sheet", "row_no", F.posexplode("cells").alias("pos", "value"))
         .where(F.col("value").isNotNull())
         .select("batch_id", "sheet", "row_no", (F.col("pos") + 1).alias("col_no"), "value", F.lit(0).alias("layer"))
     )
-    layers = (
-        report_layer(reports["ASISTENCIA"], "ASISTENCIA", ATTENDANCE_COLUMNS, 1, F.col("control_check").isNotNull())
-        .unionByName(report_layer(reports["OP1"], "OP1", OP1_COLUMNS + _form_columns(40), 2, F.col("booklets").isNotNull()))
-        .unionByName(report_layer(reports["OP2"], "OP2", OP2_COLUMNS + _form_columns(30), 3, F.col("booklets").isNotNull()))
-        .join(uploads.select("batch_id").distinct(), "batch_id", "left_semi")
-    )
+    batches = uploads.select("batch_id").distinct()
+    for layer, (sheet, (columns, key)) in enumerate(REPORT_SHEETS.items(), 1):
+        if sheet in reports:
+            own = report_layer(reports[sheet], sheet, columns, layer, F.col(key).isNotNull())
+            cells = cells.unionByName(own.join(batches, "batch_id", "left_semi"))
     return (
-        base.unionByName(layers)
-        .where(F.col("value").isNotNull())
+        cells.where(F.col("value").isNotNull())
         .groupBy("batch_id", "sheet", "row_no", "col_no")
         .agg(F.max_by("value", "layer").alias("value"), F.max("layer").alias("layer"))
     )

@@ -79,13 +79,9 @@ def venue_reconciliation(plan: DataFrame, counts: DataFrame, spec: VenueReportSp
     check; then cell_a and cell_d. Blank-key rows have NULL counts and
     results; repeated plan keys each get the full sums.
     """
-    j = plan.join(
-        counts,
-        (plan["batch_id"] == counts["batch_id"])
-        & (plan["p_site"] == counts["k_site"])
-        & (plan["p_venue"] == counts["k_venue"]),
-        "left",
-    ).drop(counts["batch_id"])
+    # Both sides can stem from one table, so they are joined by name; references would be ambiguous.
+    sums = counts.withColumnsRenamed({"k_site": "p_site", "k_venue": "p_venue"})
+    j = plan.join(sums, ["batch_id", "p_site", "p_venue"], "left")
     has_key = F.col("has_key")
     cols = [F.col("batch_id"), F.col("row_no"), F.col("site"), F.col("venue")]
     for m in spec.instruments:

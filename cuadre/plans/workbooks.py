@@ -88,7 +88,7 @@ def input_validation_errors(uploads: DataFrame, sheet_rows: DataFrame) -> DataFr
     return slot_errors.unionByName(plan_errors)
 
 
-def _good_batches(uploads: DataFrame, errors: DataFrame, report: str) -> DataFrame:
+def good_batches(uploads: DataFrame, errors: DataFrame, report: str) -> DataFrame:
     bad = errors.where(F.col("report") == report).select("batch_id").distinct()
     return uploads.select("batch_id").distinct().join(bad, "batch_id", "left_anti")
 
@@ -111,13 +111,13 @@ def valid_venue_report(uploads: DataFrame, sheet_rows: DataFrame, spec: VenueRep
 
 def workbook_attendance_report(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """The ASISTENCIA report of workbook batches without ASISTENCIA input errors."""
-    good = _good_batches(uploads, input_validation_errors(uploads, sheet_rows), "ASISTENCIA")
+    good = good_batches(uploads, input_validation_errors(uploads, sheet_rows), "ASISTENCIA")
     return valid_attendance_report(uploads, sheet_rows).join(good, "batch_id", "left_semi")
 
 
 def workbook_venue_report(uploads: DataFrame, sheet_rows: DataFrame, spec: VenueReportSpec) -> DataFrame:
     """The OP1 or OP2 report of workbook batches without input errors for that sheet."""
-    good = _good_batches(uploads, input_validation_errors(uploads, sheet_rows), spec.sheet)
+    good = good_batches(uploads, input_validation_errors(uploads, sheet_rows), spec.sheet)
     return valid_venue_report(uploads, sheet_rows, spec).join(good, "batch_id", "left_semi")
 
 

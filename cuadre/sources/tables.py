@@ -13,6 +13,8 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -114,6 +116,18 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return output_dir(spark, f"{job}/run-{uuid.uuid4().hex[:16]}")
 
 
+@contextmanager
+def arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand at most so many rows to a Python function at once, for jobs that run inside this block."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def store(df: DataFrame, job: str) -> DataFrame:
     """Write a result to the shared folder and read it back.
 
