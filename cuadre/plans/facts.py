@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.checks import safe_ratio
 from cuadre.functions.text import fold_text, strip_ws
 from cuadre.operators.routing import FORM_SLOTS, INSTRUMENT_SLOTS, INVENTORY_SLOTS
+from cuadre.operators.rule_table import categories_of_texts
 from cuadre.operators.rules import (
     FORM_CATEGORIES,
     GENERAL_BOOKLET,
@@ -63,6 +64,22 @@ def category_totals_by_venue_job(spark: SparkSession, base_dir: str) -> DataFram
     return category_totals_by_venue(Tables(spark, base_dir).inventory_rows)
 
 
+def custom_category_totals(inventory_rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Quantity and rows per venue in the categories of a rule table of (pattern, category), of any length.
+
+    A row counts once in every category of which its lower-cased item type contains a pattern. Counts are summed by
+    item type first, and only distinct item types are compared with the rules.
+    """
+    facts = inventory_facts(inventory_rows, INVENTORY_SLOTS).where("item_type is not null")
+    facts = facts.withColumns({"site": strip_ws("site"), "venue": strip_ws("venue"), "text": F.lower("item_type")})
+    key = ["batch_id", "slot", "site", "venue"]
+    sums = facts.where(_nonempty("site") & _nonempty("venue")).groupBy(*key, "text").agg(F.sum("qty").alias("qty"), F.count("*").alias("n"))
+    # The texts come from the plain table, which is cheaper to read again than the sums.
+    texts = inventory_rows.select(F.lower("item_type").alias("text")).distinct()
+    sorted_out = sums.join(categories_of_texts(texts, rules), "text")
+    return sorted_out.groupBy(*key, "category").agg(F.sum("qty").alias("qty_total"), F.sum("n").alias("n_rows"))
+
+
 def fold_text_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Folded form of every distinct site, venue and item-type text of the counts.
 
