@@ -15,17 +15,26 @@ one has arrived.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from cuadre.functions.times import hour_start
 from cuadre.functions.numbers import measure_value
+from cuadre.functions.times import hour_start
 from cuadre.functions.text import strip_ws
 from cuadre.operators.routing import ATTENDANCE_SLOTS, route
 from cuadre.plans.attendance import MEASURES, TRACKS, attendance_report
 
 VERSION = "_version"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Rows of a file that share one entry of the state.
+BLOCK_ROWS = 4096
 
 
 def read_landing(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
@@ -61,37 +70,59 @@ def latest_versions(spark: SparkSession, out: str, keys: list[str]) -> DataFrame
 
 # --- rows that arrive more than once -----------------------------------------------
 
-def run_first_arrivals(
-    spark: SparkSession, landing: str, schema: StructType, checkpoint: str, out: str, columns: list[str], summarize=None
-) -> None:
-    """Store each (upload_id, row_no) once under ``out/rows``, as its earliest-received copy.
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of streams that start inside this block in an embedded database, not in memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
-    Within a micro-batch the earliest copy per key is chosen; keys that earlier
-    micro-batches stored are removed by an anti join on the key columns.
-    ``summarize`` turns the new rows of a micro-batch into sums, kept under
-    ``out/sums``. Every write is per micro-batch and replaced if it is replayed.
+
+def first_arrivals(rows: DataFrame, order: str | None = None) -> DataFrame:
+    """Pass each (upload_id, row_no) of a stream on once; of copies that arrive together, the one with the least ``order``.
+
+    The state holds one bit for each row of a file, in blocks of BLOCK_ROWS rows. A micro-batch reads and writes only
+    the blocks that its own rows fall into.
     """
+    names, texts = rows.columns, [f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"]
+
+    def fresh(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        arrived = pd.concat(list(frames))
+        arrived = (arrived.sort_values(order, kind="stable") if order else arrived).drop_duplicates("row_no")
+        place = arrived["row_no"].to_numpy() % BLOCK_ROWS
+        seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(BLOCK_ROWS, np.uint8)
+        new = seen[place] == 0
+        if new.any():
+            seen[place] = 1
+            state.update((np.packbits(seen).tobytes(),))
+            yield arrived.loc[new, names].astype(dict.fromkeys(texts, object))
+
+    blocks = rows.withColumn("_block", F.expr(f"row_no div {BLOCK_ROWS}")).groupBy("upload_id", "_block")
+    return blocks.applyInPandasWithState(fresh, rows.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+
+
+def store_first_arrivals(rows: DataFrame, checkpoint: str, out: str, order: str | None = None, summarize=lambda rows: rows) -> None:
+    """Add to ``out`` what the rows of each micro-batch that are new give; a replayed micro-batch replaces its part."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy("upload_id", "row_no").orderBy("received_at")
-        first = df.select(*columns).withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-        if batch_id > 0:
-            stored = spark.read.option("basePath", f"{out}/rows").parquet(f"{out}/rows/batch=*")
-            first = first.join(stored.where(F.col("batch") < batch_id).select("upload_id", "row_no"), ["upload_id", "row_no"], "left_anti")
-        path = f"{out}/rows/batch={batch_id}"
-        first.write.mode("overwrite").parquet(path)
-        if summarize is not None:
-            summarize(spark.read.schema(first.schema).parquet(path)).write.mode("overwrite").parquet(f"{out}/sums/batch={batch_id}")
+        summarize(df).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    with state_on_disk(rows.sparkSession):
+        stream = first_arrivals(rows, order).writeStream.option("checkpointLocation", checkpoint)
+        stream.foreachBatch(write).trigger(availableNow=True).start().awaitTermination()
+
 
-    read_landing(spark, landing, schema).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(
-        availableNow=True
-    ).start().awaitTermination()
+def stored_parts(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.option("basePath", out).parquet(f"{out}/batch=*").drop("batch")
 
 
 def streaming_dedup_rows(spark: SparkSession, landing: str, schema: StructType, checkpoint: str, out: str) -> DataFrame:
     """Pass each (upload_id, row_no) on once, the first time it arrives."""
-    run_first_arrivals(spark, landing, schema, checkpoint, out, schema.names)
-    return spark.read.option("basePath", f"{out}/rows").parquet(f"{out}/rows/batch=*").select(*schema.names)
+    store_first_arrivals(read_landing(spark, landing, schema), checkpoint, out, "received_at")
+    return stored_parts(spark, out).select(*schema.names)
 
 
 # --- per-venue inventory totals -------------------------------------------------
@@ -118,9 +149,9 @@ def current_only(df: DataFrame) -> DataFrame:
 
 def streaming_inventory_totals(spark: SparkSession, landing: str, schema: StructType, checkpoint: str, out: str) -> DataFrame:
     """Add what has arrived in the landing folder to the totals and return the current ones."""
-    columns = ["batch_id", "file_name", "upload_id", "row_no", "site", "venue", "qty", "received_at"]
-    run_first_arrivals(spark, landing, schema, checkpoint, out, columns, inventory_sums)
-    sums = current_only(spark.read.option("basePath", f"{out}/sums").parquet(f"{out}/sums/batch=*"))
+    rows = read_landing(spark, landing, schema).select("batch_id", "file_name", "upload_id", "row_no", "site", "venue", "qty", "received_at")
+    store_first_arrivals(rows, checkpoint, out, "received_at", inventory_sums)
+    sums = current_only(stored_parts(spark, out))
     return sums.where(F.col("site").isNotNull()).groupBy("batch_id", "slot", "site", "venue").agg(
         F.sum("qty_total").alias("qty_total"), F.sum("n_rows").alias("n_rows")
     )
@@ -128,9 +159,9 @@ def streaming_inventory_totals(spark: SparkSession, landing: str, schema: Struct
 
 # --- attendance report ------------------------------------------------------
 
-def attendance_sums_stream(rows: DataFrame) -> DataFrame:
-    """Streaming attendance sums per (batch, slot, upload, site as typed)."""
-    routed = route(rows).where(F.col("slot").isin(*ATTENDANCE_SLOTS)).dropDuplicates(["upload_id", "row_no"])
+def attendance_sums(rows: DataFrame) -> DataFrame:
+    """Attendance sums per (batch, slot, upload, site as typed)."""
+    routed = route(rows).where(F.col("slot").isin(*ATTENDANCE_SLOTS))
     return routed.groupBy("batch_id", "slot", "upload_id", "site").agg(
         *[F.sum(measure_value(m)).alias(m) for m in MEASURES]
     )
@@ -140,8 +171,9 @@ def streaming_attendance_report(
     spark: SparkSession, landing: str, schema: StructType, plan: DataFrame, checkpoint: str, out: str
 ) -> DataFrame:
     """Keep the ASISTENCIA report current while attendance rows stream in; return it at the end."""
-    run_until_caught_up(attendance_sums_stream(read_landing(spark, landing, schema)), checkpoint, out)
-    sums = current_only(latest_versions(spark, out, ["batch_id", "slot", "upload_id", "site"]))
+    rows = read_landing(spark, landing, schema).select("batch_id", "file_name", "upload_id", "row_no", "site", *MEASURES)
+    store_first_arrivals(rows, checkpoint, out, summarize=attendance_sums)
+    sums = current_only(stored_parts(spark, out))
     per_site = sums.where(F.col("site").isNotNull()).groupBy("batch_id", F.col("site").alias("site_key")).agg(
         *[F.sum(F.when(F.col("slot") == t, F.col(m)).otherwise(0.0)).alias(f"{t}_{m}") for t in TRACKS for m in MEASURES]
     )
@@ -193,7 +225,8 @@ def hourly_receipts_watermark(
                 raise
             prev = None
         per_time = df.groupBy("received_at").agg(F.max("reported_at").alias("m"))
-        per_time = per_time.withColumn("minute", F.date_trunc("minute", "received_at"))
+        # Whole minutes as numbers: truncating a time would pass through the session's time zone.
+        per_time = per_time.withColumn("minute", F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("received_at")))
         in_minute = Window.partitionBy("minute").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
         per_time = per_time.withColumn("before_in_minute", F.max("m").over(in_minute))
         minutes = per_time.groupBy("minute").agg(F.max("m").alias("mm"))
