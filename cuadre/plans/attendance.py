@@ -59,8 +59,8 @@ def attendance_facts(attendance_rows: DataFrame) -> DataFrame:
     )
 
 
-def site_sums(facts: DataFrame, site_key=None) -> DataFrame:
-    """Per (batch_id, site key): each measure summed per track, as 12 columns.
+def site_sums(facts: DataFrame, site_key=None, by: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+    """Per (``by``..., site key): each measure summed per track, as 12 columns.
 
     ``site_key`` defaults to the fact site exactly as typed (not stripped),
     which is how the report matches; NULL sites are dropped.
@@ -74,7 +74,7 @@ def site_sums(facts: DataFrame, site_key=None) -> DataFrame:
     return (
         facts.withColumn("_key", key)
         .where(F.col("_key").isNotNull())
-        .groupBy("batch_id", F.col("_key").alias("site_key"))
+        .groupBy(*by, F.col("_key").alias("site_key"))
         .agg(*aggs)
     )
 

@@ -39,15 +39,15 @@ def inventory_facts(
     return cur.withColumn("qty", measure_value("qty"))
 
 
-def venue_counts(facts: DataFrame, spec: VenueReportSpec) -> DataFrame:
-    """Per (batch_id, site key, venue key): one sum per measure of ``spec``.
+def venue_counts(facts: DataFrame, spec: VenueReportSpec, by: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+    """Per (``by``..., site key, venue key): one sum per measure of ``spec``.
 
     Rows whose key is NULL or empty can never match a plan row, so they are
     dropped before the shuffle.
     """
     p = spec.key_policy
     prepared = facts.where(F.col("slot").isin(*spec.slots)).select(
-        "batch_id",
+        *by,
         "slot",
         "qty",
         key_expr("site", p).alias("k_site"),
@@ -57,7 +57,7 @@ def venue_counts(facts: DataFrame, spec: VenueReportSpec) -> DataFrame:
     prepared = prepared.where(
         F.col("k_site").isNotNull() & (F.col("k_site") != "") & F.col("k_venue").isNotNull() & (F.col("k_venue") != "")
     )
-    return pattern_pivot(prepared, ["batch_id", "k_site", "k_venue"], spec.measures, p)
+    return pattern_pivot(prepared, [*by, "k_site", "k_venue"], spec.measures, p)
 
 
 def venue_plan_rows(venue_plan: DataFrame, spec: VenueReportSpec) -> DataFrame:
