@@ -11,9 +11,10 @@ A folder holds one Parquet dataset per table (``<folder>/<name>.parquet``):
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,6 +129,26 @@ def arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that writes a result and reads it back, as :func:`store` does; the tables go when the block ends.
+
+    What outlives the block must be stored elsewhere inside it.
+    """
+    folder, number = fresh_dir(spark, job), itertools.count()
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(number)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def store(df: DataFrame, job: str) -> DataFrame:
     """Write a result to the shared folder and read it back.
 
