@@ -33,11 +33,11 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 
 def test_removed_lines_equal_those_of_all_pairs(spark):
-    values = texts()
+    values = [*texts(), "Short  line\n\nof words", "of\twords\nshort line\n \nShort line "]
     seen, expected = [], {}
     for i, text in enumerate(values):
         for no, line in enumerate((text or "").split("\n")):
-            if len(split_words(line)) >= 5:
+            if split_words(line):
                 own = shingles(line, False)
                 if any(line == other or alike(own, other_set, 80) for other, other_set in seen):
                     expected.setdefault(i, []).append(no)
