@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from cuadre.functions.text import norm_text
 from cuadre.operators.clusters import connected_labels
 from cuadre.plans.quality import site_texts
-from cuadre.sources.tables import Tables
+from cuadre.sources.tables import Tables, store
 
 
 def site_alias_clusters(t: Tables) -> DataFrame:
     """One row per distinct site text: its cluster and the cluster's number of texts."""
-    texts = site_texts(t).distinct().withColumn("node", norm_text("site"))
+    texts = store(site_texts(t).distinct().withColumn("node", norm_text("site")), "site-texts")
     labels = connected_labels(texts.select("node").distinct(), [])
     j = texts.join(labels, "node")
     sizes = j.groupBy("label").agg(F.count(F.lit(1)).alias("n_texts"))
@@ -34,7 +34,7 @@ def site_alias_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clusters_by_batch(texts: DataFrame) -> DataFrame:
     """Clusters of (batch_id, site) texts; spellings of different upload sets never merge."""
-    texts = texts.where(F.col("site").isNotNull()).distinct().withColumn("node", norm_text("site"))
+    texts = store(texts.where(F.col("site").isNotNull()).distinct().withColumn("node", norm_text("site")), "site-texts")
     labels = connected_labels(texts.select("batch_id", "node").distinct(), ["batch_id"])
     j = texts.join(labels, ["batch_id", "node"])
     sizes = j.groupBy("batch_id", "label").agg(F.count(F.lit(1)).alias("n_texts"))
