@@ -44,7 +44,7 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[:65] = _FOLD[91:97] = _FOLD[123:128] = 32
 _FOLD[65:91] += 32
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[^>]*>", re.DOTALL | re.IGNORECASE)
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[^<>]*>", re.DOTALL | re.IGNORECASE)
 
 
 def visible_text(page: str | None) -> str:

@@ -8,7 +8,7 @@ from collections import Counter
 from corpus import frame, split_words, texts, words
 
 from cuadre.llm.fingerprints import edited, fingerprints, likeness, neighbour_fingerprints
-from cuadre.llm.language_id import identify
+from cuadre.llm.language_id import identify, visible_text
 from cuadre.llm.personal_data import personal_spans, redacted
 from cuadre.llm.quality_classifier import classify
 from cuadre.llm.quality_rules import quality_rules
@@ -79,3 +79,8 @@ def test_language_of_pages(spark):
     assert got[1] == "de" and got[2] == "en" and set(got) == {1, 2, 3, 4}
     assert identify(pages, docs.where("false")).count() == 0
     assert identify(pages.where("false"), docs).count() == 0
+
+
+def test_a_page_of_opening_brackets_takes_no_longer_than_others():
+    assert visible_text("<" * 1_000_000) == "<" * 1_000_000
+    assert visible_text("1 < 2 <b>bold</b>") == "1 < 2  bold "
