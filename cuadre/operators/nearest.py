@@ -59,6 +59,7 @@ def nearest(searched: DataFrame, planned: DataFrame, scope: str, texts: tuple[st
     left, right = (reduce(DataFrame.unionByName, [k[i] for k in keys]) for i in (0, 1))
     right = right.select(scope, "part", F.col(a).alias("planned_a"), F.col(b).alias("planned_b"), F.col(number).alias("nearest"))
     apart = F.levenshtein(F.col(a), F.col("planned_a")) + F.levenshtein(F.col(b), F.col("planned_b"))
-    near = left.join(right, [scope, "part"]).withColumn("distance", apart).where(F.col("distance") <= edits)
+    # Parts are many times the keys, so neither side is sent whole to every executor.
+    near = left.join(right.hint("merge"), [scope, "part"]).withColumn("distance", apart).where(F.col("distance") <= edits)
     best = near.groupBy(scope, a, b).agg(F.min(F.struct("distance", "nearest")).alias("best"))
     return best.select(scope, a, b, "best.nearest", "best.distance")

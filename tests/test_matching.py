@@ -100,3 +100,11 @@ def test_many_rules_equal_one_by_one_comparison(spark):
     rules = [(text(1, 5), f"c{rng.randint(0, 40)}") for _ in range(10_000)] + [("", "none"), (None, "none"), ("absent pattern", "none")]
     got = categories_of_texts(spark.createDataFrame([(t,) for t in texts], "text string"), spark.createDataFrame(rules, "pattern string, category string"))
     assert sorted(map(tuple, got.collect())) == sorted({(t, c) for t in texts for p, c in set(rules) if p and p in t})
+
+
+def test_plans_stay_off_the_driver(spark, sf0001):
+    """A plan takes many times its file size in memory, so no join with it may send it to every executor."""
+    t = Tables(spark, sf0001)
+    for found, kind in ((orphan_fact_keys(t), "LeftAnti"), (orphan_key_suggestions(t), "")):
+        joins = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line and kind in line]
+        assert joins and not [line for line in joins if "Broadcast" in line]
