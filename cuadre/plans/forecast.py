@@ -17,7 +17,7 @@ from cuadre.operators.rules import OP1, OP2
 from cuadre.plans.attendance import attendance_facts
 from cuadre.plans.facts import category_totals_by_venue, with_categories
 from cuadre.plans.inventory import inventory_facts, venue_report
-from cuadre.sources.tables import Tables
+from cuadre.sources.tables import Tables, store
 
 DECAY = 0.5  # weight of a set relative to the next more recent one
 
@@ -77,6 +77,7 @@ def quantity_anomaly_scores(inventory_rows: DataFrame, venue_plan: DataFrame) ->
     ).groupBy("batch_id", "sheet", "k_site", "k_venue").agg(F.floor(F.log2(1 + F.greatest(F.max("e"), F.lit(0.0)))).alias("size"))
     cells = cells.withColumn("sheet", sheet).withColumn("k_site", fold_text("site")).withColumn("k_venue", fold_text("venue"))
     cells = cells.join(sizes, ["batch_id", "sheet", "k_site", "k_venue"], "left").withColumn("size", F.coalesce("size", F.lit(-1)))
+    cells = store(cells, "quantity-cells")  # every figure below is an aggregate of them, joined back
 
     group = ["batch_id", "slot", "category", "size"]
     cells = cells.join(cells.groupBy(*group).agg(F.median("qty_total").alias("middle")), group)
