@@ -130,9 +130,12 @@ def chosen_files(uploads: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     return latest.withColumn("kind", kind_of_slot).where(F.col("kind").isin(*kinds))
 
 
-def attendance_sheet_parse(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Typed attendance rows of the chosen applicants file of each (batch, slot)."""
-    headers = attendance_header_rows(uploads, sheet_rows)
+def attendance_sheet_parse(uploads: DataFrame, sheet_rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Typed attendance rows of the chosen applicants file of each (batch, slot).
+
+    ``headers`` is the table of :func:`attendance_header_rows`, for callers that have it.
+    """
+    headers = attendance_header_rows(uploads, sheet_rows) if headers is None else headers
     keys = site_key_column(headers)
     files = (
         chosen_files(uploads, (APPLICANTS,))
@@ -160,12 +163,13 @@ def attendance_sheet_parse(uploads: DataFrame, sheet_rows: DataFrame) -> DataFra
     )
 
 
-def inventory_sheet_parse(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def inventory_sheet_parse(uploads: DataFrame, sheet_rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Typed inventory rows of the chosen instrument and form file of each (batch, slot).
 
     A file whose stripped header lacks any of the four columns yields no rows.
+    ``headers`` is the table of :func:`inventory_header_rows`, for callers that have it.
     """
-    headers = inventory_header_rows(uploads, sheet_rows)
+    headers = inventory_header_rows(uploads, sheet_rows) if headers is None else headers
     files = (
         chosen_files(uploads, (INSTRUMENTS, FORMS))
         .select("batch_id", "slot", "kind", "file_id")

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cuadre.operators.routing import REPORTS, route
+from cuadre.operators.current import routed_uploads
+from cuadre.operators.headers import attendance_header_rows, inventory_header_rows
+from cuadre.operators.routing import REPORTS, readiness, route
 from cuadre.operators.rules import OP1, OP2
 from cuadre.plans.attendance import attendance_report_tables
 from cuadre.plans.combine import lay_over_template
@@ -27,6 +29,8 @@ from cuadre.sources.tables import FrameTables, Tables, output_dir, path_exists,
 
 STATUS_COLUMNS = ("batch_id", "report", "source", "status", "n_rows")
 COMBINED = "COMBINED"
+#: What all reports of a run need, worked out once.
+PREPARED = ("attendance_uploads", "inventory_uploads", "attendance_headers", "inventory_headers")
 
 
 def batch_sources(t: Tables) -> DataFrame:
@@ -50,14 +54,12 @@ def fingerprints(t: Tables) -> DataFrame:
     )
 
 
-def statuses(t: Tables) -> DataFrame:
+def statuses(t: Tables, errors: DataFrame) -> DataFrame:
     """(batch_id, report, source, status) before any writing: not_ready, failed or to be written."""
-    from cuadre.operators.routing import readiness
-
     wb_present = route(t.uploads.select("batch_id", "file_name")).select("batch_id", "slot").distinct()
     wb_ready = readiness(wb_present, t.uploads.select("batch_id"))
     ready = wb_ready.unionByName(table_readiness(t).join(t.uploads.select("batch_id").distinct(), "batch_id", "left_anti"))
-    errors = input_validation_errors(t.uploads, t.sheet_rows).select("batch_id", "report").distinct().withColumn("bad", F.lit(True))
+    errors = errors.select("batch_id", "report").distinct().withColumn("bad", F.lit(True))
     s = (
         batch_sources(t)
         .join(ready.where(F.col("report").isin(*REPORTS)), "batch_id")
@@ -74,17 +76,33 @@ def statuses(t: Tables) -> DataFrame:
 def inputs_of(t: Tables, batches: DataFrame) -> Tables:
     """The tables cut down to some batches, before anything is joined or summed."""
     names = ("uploads", "attendance_rows", "inventory_rows", "site_plan", "venue_plan")
+    batches = F.broadcast(batches)
     frames = {name: t.read(name).join(batches, "batch_id", "left_semi") for name in names}
     frames["sheet_rows"] = t.sheet_rows.join(frames["uploads"].select("file_id"), "file_id", "left_semi")
-    return FrameTables(t.spark, frames)
+    prepared = {name: t.prepared(name) for name in PREPARED}
+    return FrameTables(t.spark, frames | prepared)
+
+
+def prepare(t: Tables) -> tuple[Tables, Tables]:
+    """The tables with the uploads of their fact rows and the headers of their files, each worked out once.
+
+    The second form has these uploads in place of the fact rows: a few rows per
+    batch, for what depends on names and ids alone.
+    """
+    names = ("uploads", "sheet_rows", "attendance_rows", "inventory_rows", "site_plan", "venue_plan")
+    frames = {name: t.read(name) for name in names}
+    attendance, inventory = (store(routed_uploads(frames[name]), "run-uploads") for name in ("attendance_rows", "inventory_rows"))
+    headers = (store(find(frames["uploads"], frames["sheet_rows"]), "run-headers") for find in (attendance_header_rows, inventory_header_rows))
+    whole = FrameTables(t.spark, frames | dict(zip(PREPARED, (attendance, inventory, *headers))))
+    return whole, FrameTables(t.spark, frames | {"attendance_rows": attendance, "inventory_rows": inventory})
 
 
 def report_rows(t: Tables, report: str) -> DataFrame:
     """A report's rows of both delivery forms, for batches that are known to be ready and valid."""
     if report == "ASISTENCIA":
-        return attendance_report_tables(t).unionByName(valid_attendance_report(t.uploads, t.sheet_rows))
+        return attendance_report_tables(t).unionByName(valid_attendance_report(t.uploads, t.sheet_rows, t.prepared("attendance_headers")))
     spec = {"OP1": OP1, "OP2": OP2}[report]
-    return venue_report(t, spec).unionByName(valid_venue_report(t.uploads, t.sheet_rows, spec))
+    return venue_report(t, spec).unionByName(valid_venue_report(t.uploads, t.sheet_rows, spec, t.prepared("inventory_headers")))
 
 
 class Ledger:
@@ -124,10 +142,10 @@ class Ledger:
             return lay_over_template(t.uploads, t.sheet_rows, {r: self.rows(r) for r in REPORTS})
         return report_rows(t, report)
 
-    def complete(self, report: str, pending: DataFrame, run_id: str) -> None:
+    def complete(self, report: str, pending: DataFrame, run_id: str, tables: Tables) -> None:
         """Write a report's rows for the pending batches, then record these as complete."""
         batches = pending.where(F.col("status") == "written").select("batch_id")
-        rows = self.result(inputs_of(self.t, batches), report)
+        rows = self.result(inputs_of(tables, batches), report)
         path = f"{self.root}/{report.lower()}/run_id={run_id}"
         replace_by_batch(rows, path)
         counts = self.spark.read.schema(rows.schema).parquet(path).groupBy("batch_id").agg(F.count("*").alias("n_rows"))
@@ -137,9 +155,9 @@ class Ledger:
         ).write.mode("append").parquet(f"{self.root}/completion")
 
 
-def work_list(t: Tables) -> DataFrame:
+def work_list(t: Tables, errors: DataFrame) -> DataFrame:
     """Status of every (batch, report), and of the combined report of workbook batches that have all three."""
-    each = statuses(t)
+    each = statuses(t, errors)
     whole = each.where((F.col("source") == "workbook") & (F.col("status") == "written")).groupBy("batch_id", "source", "status").agg(F.count("*").alias("n"))
     combined = whole.where(F.col("n") == len(REPORTS)).withColumn("report", F.lit(COMBINED)).select(*each.columns)
     return each.unionByName(combined).join(fingerprints(t), "batch_id", "left")
@@ -148,14 +166,17 @@ def work_list(t: Tables) -> DataFrame:
 def reconcile(ledger: Ledger, again: bool) -> DataFrame:
     """Bring every report up to date, one after the other; ``again`` also redoes those complete."""
     t, run_id = ledger.t, f"r{uuid.uuid4().hex}"
-    work = store(work_list(t), "run-work")
-    input_validation_errors(t.uploads, t.sheet_rows).write.mode("overwrite").parquet(f"{ledger.root}/errors")
+    tables, by_upload = prepare(t)
+    errors = input_validation_errors(tables.uploads, tables.sheet_rows, *(tables.prepared(name) for name in PREPARED[2:]))
+    errors.write.mode("overwrite").parquet(f"{ledger.root}/errors")
+    errors = t.spark.read.schema(errors.schema).parquet(f"{ledger.root}/errors")
+    work = store(work_list(by_upload, errors), "run-work")
     for report in (*REPORTS, COMBINED):
         pending = work.where(F.col("report") == report)
         if not again:
             pending = pending.join(ledger.records(), ["batch_id", "report", "fingerprint"], "left_anti")
         if not pending.isEmpty():
-            ledger.complete(report, pending, run_id)
+            ledger.complete(report, pending, run_id, tables)
     asked = work.where(F.col("report") != COMBINED).select("batch_id", "report")
     return ledger.records().join(asked, ["batch_id", "report"], "left_semi").select(*STATUS_COLUMNS)
 

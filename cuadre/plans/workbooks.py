@@ -25,8 +25,17 @@ def _empty_str():
     return F.lit(None).cast("string")
 
 
-def input_validation_errors(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Every input problem per (batch, report); batches without problems give no rows."""
+def input_validation_errors(
+    uploads: DataFrame, sheet_rows: DataFrame, attendance_headers: DataFrame | None = None, inventory_headers: DataFrame | None = None
+) -> DataFrame:
+    """Every input problem per (batch, report); batches without problems give no rows.
+
+    Callers that have the header rows of the files already pass them along.
+    """
+    if attendance_headers is None:
+        attendance_headers = H.attendance_header_rows(uploads, sheet_rows)
+    if inventory_headers is None:
+        inventory_headers = H.inventory_header_rows(uploads, sheet_rows)
     batches = uploads.select("batch_id").distinct()
     reports = F.array(*[
         F.struct(F.lit(r).alias("report"), F.array(*[F.lit(s) for s in REPORT_SLOTS[r]]).alias("slots"))
@@ -39,10 +48,10 @@ def input_validation_errors(uploads: DataFrame, sheet_rows: DataFrame) -> DataFr
     with_file = needed.join(chosen, ["batch_id", "slot"], "left")
 
     readable = sheet_rows.select("file_id").distinct().withColumn("readable", F.lit(True))
-    att_h = H.attendance_header_rows(uploads, sheet_rows).select(
+    att_h = attendance_headers.select(
         "file_id", F.col("header").alias("a_header"), H.site_key_position("header").alias("key_col_no")
     )
-    inv_h = H.inventory_header_rows(uploads, sheet_rows).select("file_id", F.col("header").alias("i_header"))
+    inv_h = inventory_headers.select("file_id", F.col("header").alias("i_header"))
     required = F.array(*[F.lit(h) for _, h in H.INVENTORY_HEADERS])
 
     j = (
@@ -93,16 +102,16 @@ def good_batches(uploads: DataFrame, errors: DataFrame, report: str) -> DataFram
     return uploads.select("batch_id").distinct().join(bad, "batch_id", "left_anti")
 
 
-def valid_attendance_report(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def valid_attendance_report(uploads: DataFrame, sheet_rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The ASISTENCIA report of workbook batches that are known to have no input errors."""
-    facts = H.attendance_sheet_parse(uploads, sheet_rows).withColumn("slot", F.lower("track"))
+    facts = H.attendance_sheet_parse(uploads, sheet_rows, headers).withColumn("slot", F.lower("track"))
     plan = H.template_site_plan_scan(uploads, sheet_rows)
     return attendance_report(plan, site_sums(facts))
 
 
-def valid_venue_report(uploads: DataFrame, sheet_rows: DataFrame, spec: VenueReportSpec) -> DataFrame:
+def valid_venue_report(uploads: DataFrame, sheet_rows: DataFrame, spec: VenueReportSpec, headers: DataFrame | None = None) -> DataFrame:
     """The OP1 or OP2 report of workbook batches that are known to have no input errors."""
-    parsed = H.inventory_sheet_parse(uploads, sheet_rows)
+    parsed = H.inventory_sheet_parse(uploads, sheet_rows, headers)
     suffix = F.when(F.col("kind") == "instruments", F.lit("_inst")).otherwise(F.lit("_fa"))
     facts = parsed.withColumn("slot", F.concat(F.lower("track"), suffix))
     plan = venue_plan_rows(H.template_venue_plan_scan(uploads, sheet_rows), spec)
