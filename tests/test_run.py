@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cuadre.plans import run
+from cuadre.plans.inventory import table_readiness
 from cuadre.sources.tables import Tables
 
 
@@ -40,3 +43,11 @@ def test_run_goes_on_after_a_stop(spark, sf0001, monkeypatch):
         assert rows and rows == _rows(other.rows(report))
     assert _rows(run.reconcile(ledger, again=False)) == resumed
     assert len(computed) == 3
+
+
+def test_file_names_are_routed_once_for_each_upload(spark, sf0001):
+    plan = table_readiness(Tables(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    scans = [m.start() for m in re.finditer("Relation", plan)]
+    assert scans and "POSTULANTE" in plan
+    for at in scans:
+        assert "POSTULANTE" not in plan[plan.rindex("Aggregate", 0, at) : at]
