@@ -206,20 +206,29 @@ class Tally:
     """What a task has counted so far: every phrase once, with its text."""
 
     def __init__(self):
-        self.keys = np.empty(0, dtype=U64)
-        self.n = np.empty(0, dtype=np.int64)
-        self.texts: list[tuple[np.ndarray, pa.RecordBatch]] = []
+        #: For each size, the phrases that have a text so far, in order, and their counts.
+        self.keys = [np.empty(0, dtype=U64)] * (LONGEST + 1)
+        self.n = [np.empty(0, dtype=np.int64)] * (LONGEST + 1)
+        self.texts: list[tuple[int, np.ndarray, pa.RecordBatch]] = []
         self.words = Counter()
 
+    def __len__(self) -> int:
+        return sum(map(len, self.keys))
+
     def add(self, counted: Counted, size: int, at: np.ndarray) -> None:
         """Count the phrases of `size` words that begin at some words."""
         keys, n, one = summed(counted.hashes(size)[at], counted.weight[at])
-        new = ~np.isin(keys, self.keys, assume_unique=True)
+        known, counts = self.keys[size], self.n[size]
+        place = np.searchsorted(known, keys)
+        new = np.append(known, U64(0))[place] != keys
+        new |= place == len(known)
+        counts[place[~new]] += n[~new]
         if new.any():
             first = at[one[new]]
             columns = [counted.langs.take(pa.array(counted.lang[first])), counted.words.passages(first, first + size), pa.array(np.full(len(first), size, dtype=np.int32))]
-            self.texts.append((keys[new], pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size"])))
-        self.keys, self.n, _ = summed(np.append(self.keys, keys), np.append(self.n, n))
+            self.texts.append((size, keys[new], pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size"])))
+            self.keys[size] = np.insert(known, place[new], keys[new])
+            self.n[size] = np.insert(counts, place[new], n[new])
 
     def add_totals(self, counted: Counted) -> None:
         for lang, n in zip(counted.langs.to_pylist(), np.bincount(counted.lang, counted.weight, len(counted.langs)).tolist()):
@@ -227,8 +236,8 @@ class Tally:
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         """(lang, phrase, size, n); the number of all words has no phrase and size 0."""
-        for keys, texts in self.texts:
-            yield texts.append_column("n", pa.array(self.n[np.searchsorted(self.keys, keys)]))
+        for size, keys, texts in self.texts:
+            yield texts.append_column("n", pa.array(self.n[size][np.searchsorted(self.keys[size], keys)]))
         langs, n = list(self.words), list(self.words.values())
         columns = [pa.array(langs, pa.string()), pa.nulls(len(langs), pa.string()), pa.array([0] * len(langs), pa.int32()), pa.array(n, pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n"])
@@ -270,7 +279,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
                     joined[: len(joined) - size + 2] &= pair[size - 2 :]
                     often = joined
                 tally.add(counted, size, np.flatnonzero(counted.starts(size) & often))
-            if len(tally.keys) >= HELD_PHRASES:
+            if len(tally) >= HELD_PHRASES:
                 yield from tally.rows()
                 tally = Tally()
         yield from tally.rows()

@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 from corpus import frame, texts
 
-from cuadre.llm.phrases import collocations
+from cuadre.llm.phrases import Counted, Tally, collocations
 
 
 def plain_collocations(rows, least, reported):
@@ -52,3 +54,20 @@ def test_nothing_frequent(spark):
     docs = frame(spark, ["one two three", None, ""])
     assert collocations(docs).count() == 0
     assert collocations(docs.where("false")).count() == 0
+
+
+def test_counts_of_several_blocks_add_up():
+    def batch(*chunks):
+        return pa.RecordBatch.from_pydict({"lang": ["es"] * len(chunks), "chunk": [f"{c}\n" for c in chunks], "n": list(range(1, len(chunks) + 1))})
+
+    def tallied(blocks):
+        tally = Tally()
+        for counted in map(Counted, blocks):
+            for size in (1, 2, 3):
+                tally.add(counted, size, np.flatnonzero(counted.starts(size)))
+        return sorted((r["phrase"], r["size"], r["n"]) for b in tally.rows() for r in b.to_pylist())
+
+    batches = [batch("a b c", "b c d e"), batch("x a b", "c d", "z z z"), batch("a b c")]
+    apart = tallied([[b] for b in batches])
+    assert apart == tallied([batches])
+    assert len({row[:2] for row in apart}) == len(apart)
