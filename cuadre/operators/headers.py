@@ -12,7 +12,8 @@ row, then data; their schema is discovered per file:
 
 Only the first sheet (smallest ``sheet_no``) of a file is searched. Discovery
 produces one small row per file; the data rows are then parsed by a join of
-``sheet_rows`` with that per-file table, never by a loop over files.
+``sheet_rows`` with that per-file table, never by a loop over files. The table
+is sent to every executor, so the grids themselves are not shuffled.
 """
 
 from __future__ import annotations
@@ -46,7 +47,8 @@ INVENTORY_HEADERS = (
 
 def first_sheets(sheet_rows: DataFrame) -> DataFrame:
     """(file_id, sheet, sheet_no) of each file's first sheet."""
-    return sheet_rows.groupBy("file_id").agg(
+    # Picking a text sorts its input, so that is left for the few distinct sheets.
+    return sheet_rows.select("file_id", "sheet", "sheet_no").distinct().groupBy("file_id").agg(
         F.min("sheet_no").alias("sheet_no"),
         F.min_by("sheet", "sheet_no").alias("sheet"),
     )
@@ -83,7 +85,8 @@ def attendance_header_rows(uploads: DataFrame, sheet_rows: DataFrame) -> DataFra
 
 def inventory_header_rows(uploads: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Header row of every instrument or form workbook: first row mentioning 'sede operativa'."""
-    is_header = F.exists("cells", lambda c: F.coalesce(F.lower(c).contains(INVENTORY_PHRASE), F.lit(False)))
+    # The phrase has no line break, so it can't reach from one cell into the next.
+    is_header = F.array_join("cells", "\n").rlike(f"(?i){INVENTORY_PHRASE}")
     return header_rows(uploads, sheet_rows, (INSTRUMENTS, FORMS), is_header)
 
 
@@ -149,7 +152,7 @@ def attendance_sheet_parse(uploads: DataFrame, sheet_rows: DataFrame, headers: D
         )
     )
     rows = sheet_rows.select("file_id", "sheet_no", "row_no", "cells").join(
-        files, ["file_id", "sheet_no"]
+        F.broadcast(files), ["file_id", "sheet_no"]
     )
     rows = rows.where(F.col("row_no") > F.col("header_row_no"))
     return rows.select(
@@ -183,7 +186,7 @@ def inventory_sheet_parse(uploads: DataFrame, sheet_rows: DataFrame, headers: Da
     for m, _ in INVENTORY_HEADERS:
         files = files.where(F.col(f"pos_{m}") > 0)
     rows = sheet_rows.select("file_id", "sheet_no", "row_no", "cells").join(
-        files, ["file_id", "sheet_no"]
+        F.broadcast(files), ["file_id", "sheet_no"]
     )
     rows = rows.where(F.col("row_no") > F.col("header_row_no"))
     return rows.select(
@@ -233,7 +236,7 @@ def _template_rows(uploads: DataFrame, sheet_rows: DataFrame, sheet: str) -> Dat
     return (
         sheet_rows.where((F.col("sheet") == sheet) & (F.col("row_no") >= 2))
         .select("file_id", "sheet_no", "row_no", "cells")
-        .join(files, ["file_id", "sheet_no"])
+        .join(F.broadcast(files), ["file_id", "sheet_no"])
     )
 
 

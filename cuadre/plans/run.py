@@ -78,7 +78,7 @@ def inputs_of(t: Tables, batches: DataFrame) -> Tables:
     names = ("uploads", "attendance_rows", "inventory_rows", "site_plan", "venue_plan")
     batches = F.broadcast(batches)
     frames = {name: t.read(name).join(batches, "batch_id", "left_semi") for name in names}
-    frames["sheet_rows"] = t.sheet_rows.join(frames["uploads"].select("file_id"), "file_id", "left_semi")
+    frames["sheet_rows"] = t.sheet_rows.join(F.broadcast(frames["uploads"].select("file_id")), "file_id", "left_semi")
     prepared = {name: t.prepared(name) for name in PREPARED}
     return FrameTables(t.spark, frames | prepared)
 
@@ -115,7 +115,10 @@ class Ledger:
 
     def __init__(self, t: Tables, job: str):
         self.t, self.spark = t, t.spark
+        self.run_id = f"r{uuid.uuid4().hex}"
         self.root = output_dir(self.spark, job, t.base_dir)
+        #: Rows that this run has written, by report: opening its folders, one for each batch, takes long.
+        self.fresh: dict[str, DataFrame] = {}
 
     def records(self) -> DataFrame:
         """The newest record of every (batch_id, report)."""
@@ -128,8 +131,10 @@ class Ledger:
 
     def rows(self, report: str) -> DataFrame:
         """The rows of a report that count."""
-        schema = self.result(self.t, report).schema
         current = self.records().where((F.col("report") == report) & (F.col("status") == "written")).select("batch_id", "run_id")
+        if report in self.fresh and current.where(F.col("run_id") != self.run_id).isEmpty():
+            return self.fresh[report]
+        schema = self.result(self.t, report).schema
         path = f"{self.root}/{report.lower()}"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
@@ -142,16 +147,15 @@ class Ledger:
             return lay_over_template(t.uploads, t.sheet_rows, {r: self.rows(r) for r in REPORTS})
         return report_rows(t, report)
 
-    def complete(self, report: str, pending: DataFrame, run_id: str, tables: Tables) -> None:
+    def complete(self, report: str, pending: DataFrame, tables: Tables) -> None:
         """Write a report's rows for the pending batches, then record these as complete."""
         batches = pending.where(F.col("status") == "written").select("batch_id")
-        rows = self.result(inputs_of(tables, batches), report)
-        path = f"{self.root}/{report.lower()}/run_id={run_id}"
-        replace_by_batch(rows, path)
-        counts = self.spark.read.schema(rows.schema).parquet(path).groupBy("batch_id").agg(F.count("*").alias("n_rows"))
+        rows = self.fresh[report] = store(self.result(inputs_of(tables, batches), report), "run-rows")
+        replace_by_batch(rows, f"{self.root}/{report.lower()}/run_id={self.run_id}")
+        counts = rows.groupBy("batch_id").agg(F.count("*").alias("n_rows"))
         pending.join(counts, "batch_id", "left").select(
             *STATUS_COLUMNS[:-1], F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "fingerprint",
-            F.lit(run_id).alias("run_id"), F.current_timestamp().alias("written_at"),
+            F.lit(self.run_id).alias("run_id"), F.current_timestamp().alias("written_at"),
         ).write.mode("append").parquet(f"{self.root}/completion")
 
 
@@ -165,7 +169,7 @@ def work_list(t: Tables, errors: DataFrame) -> DataFrame:
 
 def reconcile(ledger: Ledger, again: bool) -> DataFrame:
     """Bring every report up to date, one after the other; ``again`` also redoes those complete."""
-    t, run_id = ledger.t, f"r{uuid.uuid4().hex}"
+    t = ledger.t
     tables, by_upload = prepare(t)
     errors = input_validation_errors(tables.uploads, tables.sheet_rows, *(tables.prepared(name) for name in PREPARED[2:]))
     errors.write.mode("overwrite").parquet(f"{ledger.root}/errors")
@@ -176,7 +180,7 @@ def reconcile(ledger: Ledger, again: bool) -> DataFrame:
         if not again:
             pending = pending.join(ledger.records(), ["batch_id", "report", "fingerprint"], "left_anti")
         if not pending.isEmpty():
-            ledger.complete(report, pending, run_id, tables)
+            ledger.complete(report, pending, tables)
     asked = work.where(F.col("report") != COMBINED).select("batch_id", "report")
     return ledger.records().join(asked, ["batch_id", "report"], "left_semi").select(*STATUS_COLUMNS)
 
