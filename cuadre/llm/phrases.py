@@ -10,11 +10,15 @@ begins in the words a chunk shares with its successor belongs to the successor,
 and the first trigger word inside a chunk shows where these words begin, so
 every occurrence counts once.
 
-Few phrases are frequent, and all words and word pairs in a frequent phrase are
-frequent too. The dictionary is therefore read twice: once to count hashes of
-words and pairs, and once to count the phrases that consist of frequent pairs by
-their text. Between the two passes the frequent hashes travel as a bit table of
-fixed size. If it fills up, more phrases are counted; results never change.
+Few phrases are frequent, and all that a frequent phrase contains is frequent
+too. The dictionary is therefore read three times: to count 64-bit hashes of words
+and pairs, to count those of triples made of frequent pairs, and to count longer
+phrases made of frequent triples by their text. The last pass also looks up the
+texts of the frequent words, pairs and triples. Each count carries the mark of one
+chunk that has the phrase, and only that chunk gives the text, so there is about
+one row for each frequent phrase, however many tasks meet it. Between the passes
+the frequent hashes travel as bit tables of fixed size. If these fill up, more rows
+are made; results never change.
 
 Defined results: null and empty texts have no words; documents without a
 language count under 'und'; texts of any length are read whole; repeated rows
@@ -26,10 +30,11 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +44,8 @@ from cuadre.sources.tables import store
 #: Phrases of up to so many words, found so often at least.
 LONGEST = 5
 LEAST_COUNT = 100
+#: Phrases of up to so many words are counted by hash, longer ones by text.
+HASHED = 3
 #: Phrases reported for each language.
 REPORTED = 2000
 NO_LANGUAGE = "und"
@@ -137,6 +144,9 @@ class Counted:
         own = places < own_end
         self.weight = np.where(own, n.to_numpy()[row], 0)
         self.room = words.piece_end - places
+        #: A number of 15 bits that the words of a chunk decide.
+        chunk_hashes = np.add.reduceat(words.hashes, np.flatnonzero(places == words.piece_first))
+        self.mark = (mix(chunk_hashes) >> U64(49)).astype(np.int16)[row]
         self.phrases = [mix(words.hashes + seeds[self.lang])]
 
     def hashes(self, size: int) -> np.ndarray:
@@ -152,6 +162,11 @@ class Counted:
         """Where a phrase of `size` words begins that this chunk has to count."""
         return (self.weight > 0) & (self.room >= size)
 
+    def texts(self, first: np.ndarray, size: int) -> pa.RecordBatch:
+        """(lang, phrase, size) of the phrases of `size` words that begin at some words."""
+        columns = [self.langs.take(pa.array(self.lang[first])), self.words.passages(first, first + size), pa.array(np.full(len(first), size, dtype=np.int32))]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size"])
+
 
 def name_hashes(names: list[str]) -> np.ndarray:
     """One 64-bit number for each name."""
@@ -181,24 +196,26 @@ def row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Counted]:
         yield Counted(held)
 
 
-def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word and word pair occurs, by hash; a key may come in several rows."""
-    keys, weights = [], []
+def count_hashes(batches: Iterator[pa.RecordBatch], phrases: Callable[[Counted], Iterator[tuple[int, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+    """How often phrases occur, by hash, and the mark of a chunk that has them; a key may come in several rows.
+
+    `phrases` gives sizes, and for each the words at which a phrase to count begins.
+    """
+    held = []
 
     def out() -> pa.RecordBatch:
-        key, n, _ = summed(np.concatenate(keys), np.concatenate(weights))
-        keys.clear(), weights.clear()
-        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
+        keys, weights, marks = map(np.concatenate, zip(*held))
+        held.clear()
+        key, n, one = summed(keys, weights)
+        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n), pa.array(marks[one])], names=["key", "n", "mark"])
 
     for counted in row_blocks(batches):
-        for size in (1, 2):
-            at = counted.starts(size)
-            key, n, _ = summed(counted.hashes(size)[at], counted.weight[at])
-            keys.append(key)
-            weights.append(n)
-        if sum(map(len, keys)) >= HELD_HASHES:
+        for size, at in phrases(counted):
+            key, n, one = summed(counted.hashes(size)[at], counted.weight[at])
+            held.append((key, n, counted.mark[at][one]))
+        if sum(len(keys) for keys, _, _ in held) >= HELD_HASHES:
             yield out()
-    if keys:
+    if held:
         yield out()
 
 
@@ -225,8 +242,7 @@ class Tally:
         counts[place[~new]] += n[~new]
         if new.any():
             first = at[one[new]]
-            columns = [counted.langs.take(pa.array(counted.lang[first])), counted.words.passages(first, first + size), pa.array(np.full(len(first), size, dtype=np.int32))]
-            self.texts.append((size, keys[new], pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size"])))
+            self.texts.append((size, keys[new], counted.texts(first, size)))
             self.keys[size] = np.insert(known, place[new], keys[new])
             self.n[size] = np.insert(counts, place[new], n[new])
 
@@ -258,34 +274,77 @@ def is_set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return table[place >> 5] >> (place & 31).astype(np.uint32) & np.uint32(1) == 1
 
 
-def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
-    """(lang, phrase, size, n): words and phrases found `least` times or more, and the number of all words as size 0."""
-    spark = docs.sparkSession
-    own = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    dictionary = store(chunk_dictionary(own), "phrase-chunks")
-    hashed = dictionary.mapInArrow(count_hashes, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    table = spark.sparkContext.broadcast(bit_table(hashed))
+def in_a_row(often: np.ndarray, n: int) -> np.ndarray:
+    """Whether the n values from each place on are all true; those that run past the end are left out."""
+    out = often.copy()
+    for i in range(1, n):
+        out[:-i] &= often[i:]
+    return out
+
+
+def frequent_hashes(dictionary: DataFrame, least: int) -> tuple[DataFrame, Broadcast]:
+    """(key, n, mark) of words, pairs and triples found `least` times or more, and the bit table of the triples."""
+    spark = dictionary.sparkSession
+
+    def frequent(phrases: Callable[[Counted], Iterator[tuple[int, np.ndarray]]]) -> tuple[DataFrame, Broadcast]:
+        counts = dictionary.mapInArrow(lambda batches: count_hashes(batches, phrases), "key bigint, n bigint, mark smallint")
+        often = counts.groupBy("key").agg(F.sum("n").alias("n"), F.min("mark").alias("mark")).where(F.col("n") >= least)
+        often = store(often, "phrase-hashes")
+        return often, spark.sparkContext.broadcast(bit_table(often))
+
+    def short(counted: Counted) -> Iterator[tuple[int, np.ndarray]]:
+        return ((size, counted.starts(size)) for size in range(1, HASHED))
+
+    def triples(counted: Counted) -> Iterator[tuple[int, np.ndarray]]:
+        yield HASHED, counted.starts(HASHED) & in_a_row(is_set(pairs.value, counted.hashes(HASHED - 1)), 2)
+
+    shorter, pairs = frequent(short)
+    longer, table = frequent(triples)
+    return shorter.union(longer), table
 
-    def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def phrase_rows(dictionary: DataFrame, frequent: DataFrame, triples: Broadcast) -> DataFrame:
+    """(lang, phrase, size, n, key): counts of long phrases and, as size 0, of all words; texts of the frequent hashes.
+
+    Rows with a key have no count. A few belong to hashes that aren't frequent.
+    """
+    marked = F.explode(F.array(*(F.shiftrightunsigned("key", bits).bitwiseXOR(F.col("mark").cast("bigint")) for bits in (0, 32))))
+    chosen = dictionary.sparkSession.sparkContext.broadcast(bit_table(frequent.select(marked.alias("key"))))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally()
         for counted in row_blocks(batches):
             tally.add_totals(counted)
-            pair = is_set(table.value, counted.hashes(2))
-            joined = np.ones(len(pair), dtype=bool)  # whether all pairs of the phrase are frequent
-            for size in range(1, LONGEST + 1):
-                if size == 1:
-                    often = is_set(table.value, counted.hashes(1))
-                else:
-                    joined[: len(joined) - size + 2] &= pair[size - 2 :]
-                    often = joined
-                tally.add(counted, size, np.flatnonzero(counted.starts(size) & often))
+            mark = counted.mark.astype(U64)
+            for size in range(1, HASHED + 1):
+                keys = counted.hashes(size)
+                at = np.flatnonzero(counted.starts(size) & is_set(chosen.value, keys ^ mark))
+                at = at[is_set(chosen.value, (keys[at] >> U64(32)) ^ mark[at])]
+                key, one = np.unique(keys[at], return_index=True)
+                yield with_key(counted.texts(at[one], size).append_column("n", pa.nulls(len(key), pa.int64())), pa.array(key.view(np.int64)))
+            often = is_set(triples.value, counted.hashes(HASHED))
+            for size in range(HASHED + 1, LONGEST + 1):
+                tally.add(counted, size, np.flatnonzero(counted.starts(size) & in_a_row(often, size - HASHED + 1)))
             if len(tally) >= HELD_PHRASES:
-                yield from tally.rows()
+                yield from map(with_key, tally.rows())
                 tally = Tally()
-        yield from tally.rows()
+        yield from map(with_key, tally.rows())
+
+    return dictionary.mapInArrow(rows, "lang string, phrase string, size int, n bigint, key bigint")
+
 
-    counts = dictionary.mapInArrow(count_phrases, "lang string, phrase string, size int, n bigint")
-    total = counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+def with_key(rows: pa.RecordBatch, keys: pa.Array | None = None) -> pa.RecordBatch:
+    return rows.append_column("key", pa.nulls(len(rows), pa.int64()) if keys is None else keys)
+
+
+def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
+    """(lang, phrase, size, n): words and phrases found `least` times or more, and the number of all words as size 0."""
+    own = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
+    dictionary = store(chunk_dictionary(own), "phrase-chunks")
+    frequent, triples = frequent_hashes(dictionary, least)
+    found = phrase_rows(dictionary, frequent, triples).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("by_text"), F.max("key").alias("key"))
+    total = found.join(frequent.select("key", F.col("n").alias("by_hash")), "key", "left")
+    total = total.select("lang", "phrase", "size", F.coalesce("by_hash", "by_text").alias("n"))
     return total.where((F.col("n") >= least) | (F.col("size") == 0))
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from corpus import frame, texts
 
-from cuadre.llm.phrases import Counted, Tally, collocations
+from cuadre.llm.phrases import Counted, Tally, chunk_dictionary, collocations, frequent_hashes, phrase_rows
 
 
 def plain_collocations(rows, least, reported):
@@ -71,3 +71,15 @@ def test_counts_of_several_blocks_add_up():
     apart = tallied([[b] for b in batches])
     assert apart == tallied([batches])
     assert len({row[:2] for row in apart}) == len(apart)
+
+
+def test_tasks_do_not_repeat_frequent_phrases(spark):
+    rng = random.Random(8)
+    values = [" ".join(rng.choice("abcdefgh") for _ in range(60)) for _ in range(200)]
+    dictionary = chunk_dictionary(frame(spark, values).selectExpr("'en' as lang", "text")).repartition(12).cache()
+    frequent, triples = frequent_hashes(dictionary, 10)
+    rows = phrase_rows(dictionary, frequent, triples).where("size between 1 and 3").collect()
+    found = Counter(p for v in values for size in (1, 2, 3) for p in zip(*(v.split()[i:] for i in range(size))))
+    often = {" ".join(p) for p, n in found.items() if n >= 10}
+    assert {r.phrase for r in rows} >= often
+    assert len(rows) <= 1.1 * len(often)
